@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only after checking that it is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a dimension-like side may have to be broadcast explicitly. Above
+# it the join is left to the planner (shuffle join, or adaptive broadcast at runtime).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the small
+    side and never scans a large one in full.
+    """
+    if df.isStreaming:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
