@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import explode_tokens
+from logloom.session import ship_package
 from logloom.operators.numbering import OFFSET_BLOCK, block_starts, offset_block
 
 
@@ -74,6 +75,7 @@ def heavy_hitter_summaries(words: DataFrame, k: int) -> DataFrame:
         out.loc[out["is_total"], "word"] = ""
         yield out
 
+    ship_package(words.sparkSession)
     return words.select("word").mapInPandas(summarize, "word string, cnt long, is_total boolean")
 
 

@@ -59,3 +59,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``logloom`` importable in Python workers, once per context.
+
+    Operators that run pandas code on executors call this. When the package is not
+    already on the workers' ``PYTHONPATH`` (as ``--py-files`` or an installed package
+    would put it), it is zipped on the driver and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    on_path = parent in os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if not on_path and "site-packages" not in pkg_dir:
+        target = os.path.join(tempfile.mkdtemp(prefix="logloom-pkg-"), "logloom.zip")
+        with zipfile.ZipFile(target, "w") as zf:
+            for root, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
