@@ -67,12 +67,12 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
