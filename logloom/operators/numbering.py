@@ -33,6 +33,19 @@ def time_block(ts: Column, width_micros: int = TIME_BLOCK_MICROS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(width_micros))).cast("long")
 
 
+def sized_time_block(df: DataFrame, ts_col: str, target_rows: int = 1 << 20) -> Column:
+    """A time block whose width gives about ``target_rows`` rows per block on average.
+
+    Reads three numbers (min, max, count) of the column in one aggregate, so blocks
+    stay coarse on small inputs and fine on large ones.
+    """
+    lo, hi, n = df.agg(F.min(F.unix_micros(ts_col)), F.max(F.unix_micros(ts_col)), F.count(F.lit(1))).first()
+    if not n or lo is None:
+        return time_block(F.col(ts_col))
+    width = max(1, -(-(hi - lo + 1) * int(target_rows) // int(n)))
+    return time_block(F.col(ts_col), width)
+
+
 def block_starts(blocks: DataFrame, group_cols: Sequence[str], block_cols: Sequence[str],
                  count_col: str = "_n", out: str = "_start") -> DataFrame:
     """Rows before each block within its group, from a table of per-block counts."""

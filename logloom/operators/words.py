@@ -37,8 +37,10 @@ def running_counts(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     starts = block_starts(per_block, ["word"], ["partition", "_blk"]).drop("_n")
     local = Window.partitionBy("word", "partition", "_blk").orderBy("offset", "pos")
     numbered = occ.withColumn("_local", F.row_number().over(local).cast("long"))
-    return (numbered.join(starts, ["word", "partition", "_blk"])
-            .select("partition", "offset", "pos", "word", (F.col("_start") + F.col("_local")).alias("cnt")))
+    keys = ["word", "partition", "_blk"]
+    s = starts.withColumnsRenamed({k: f"_s{k}" for k in keys})
+    joined = numbered.join(s, [numbered[k].eqNullSafe(s[f"_s{k}"]) for k in keys])
+    return joined.select("partition", "offset", "pos", "word", (F.col("_start") + F.col("_local")).alias("cnt"))
 
 
 def approx_distinct_words(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom import schemas
 from logloom.operators import surveys
 from logloom.session import new_work_dir
 from logloom.sources.tables import read_table
@@ -140,5 +141,6 @@ def survey_response_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def survey_result_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One nested result document per active template, also written as JSON lines."""
     docs = surveys.result_documents(*_tables(spark, base_dir))
-    docs.write.json(new_work_dir(spark, "survey-results"))
-    return docs
+    target = new_work_dir(spark, "survey-results")
+    docs.write.json(target)
+    return spark.read.schema(schemas.SURVEY_RESULT).json(target)

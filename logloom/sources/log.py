@@ -23,9 +23,14 @@ def dedupe_records(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Replayed writes store a record twice with identical columns, so any copy will do.
-    On a stream this keeps the seen offsets in the checkpointed state.
+    In batch the copies are removed with a hash aggregate over the selected columns
+    (a key-only dedup would carry ``first(value)`` and fall back to sorting the text).
+    On a stream only the (topic, partition, offset) keys are kept in the checkpointed
+    state, not the values.
     """
-    return log.dropDuplicates(LOG_KEY)
+    if log.isStreaming:
+        return log.dropDuplicates(LOG_KEY)
+    return log.dropDuplicates()
 
 
 def subscribe(log: DataFrame, topics: Iterable[str]) -> DataFrame:
