@@ -86,3 +86,11 @@ def read_kafka(spark: SparkSession, options: dict[str, str], streaming: bool = F
 
 def record_columns(log: DataFrame, extra: list[str | Column] | None = None) -> DataFrame:
     return log.select(*RECORD_COLUMNS, *(extra or []))
+
+
+def generate_records(spark: SparkSession, n: int, num_partitions: int | None = None) -> DataFrame:
+    """``("key-i", "value-i")`` for ``0 <= i < n``, with ``i`` kept as the send order."""
+    ids = spark.range(0, int(n), numPartitions=num_partitions)
+    return ids.select(F.col("id").alias("seq"),
+                      F.concat(F.lit("key-"), F.col("id").cast("string")).alias("key"),
+                      F.concat(F.lit("value-"), F.col("id").cast("string")).alias("value"))
