@@ -146,9 +146,8 @@ def log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns the written log read back from its new location.
     """
-    clean = logsrc.dedupe_records(log_table(spark, base_dir))
     target = new_work_dir(spark, "log-dedup")
-    write_log(clean, target)
+    write_log(log_table(spark, base_dir), target, dedupe=True)
     return read_path(spark, target, schemas.LOG).select(*schemas.LOG.fieldNames())
 
 
