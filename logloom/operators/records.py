@@ -15,6 +15,11 @@ from logloom.functions import codecs, formatting
 from logloom.operators.numbering import OFFSET_BLOCK, offset_block, rank_in_order
 
 
+def rekey(df: DataFrame, key_expr: Column) -> DataFrame:
+    """Replace the key with a function of key and value; rows whose new key is null are dropped."""
+    return df.withColumn("key", key_expr).where(F.col("key").isNotNull())
+
+
 def distinct_offsets(log: DataFrame) -> DataFrame:
     return log.select("topic", "partition", "offset").distinct()
 

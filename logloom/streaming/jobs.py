@@ -288,6 +288,35 @@ def start_ordered_handler(log: DataFrame, out: str, checkpoint: str, group_id: s
     return _writer(handled, checkpoint, "append", available_now).foreachBatch(emit).start()
 
 
+def start_consumer(log: DataFrame, handler, out: str, checkpoint: str, group_id: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Incremental consumer: each batch applies ``handler`` (records -> DataFrame with
+    topic, partition and offset) and writes its output, then records the group's new
+    positions for the partitions it handled. The checkpoint holds the input progress, so
+    a stopped consumer resumes after the last finished batch."""
+    recs = logsrc.dedupe_records(log)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        handled = handler(batch)
+        write_batch(handled, f"{out}/handled", batch_id)
+        done = read_batches(batch.sparkSession, f"{out}/handled", handled.schema).where(F.col("batch") == batch_id)
+        positions = done.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+        write_batch(positions.select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset"),
+                    f"{out}/positions", batch_id)
+
+    return _writer(recs, checkpoint, "append", available_now).foreachBatch(emit).start()
+
+
+POSITIONS_OUT = schemas.POSITIONS
+
+
+def read_positions(spark: SparkSession, out: str) -> DataFrame:
+    """The consumer's current positions: per partition, the one recorded by the latest batch."""
+    recorded = read_batches(spark, f"{out}/positions", POSITIONS_OUT)
+    return (recorded.groupBy("group_id", "topic", "partition")
+            .agg(F.max_by("next_offset", "batch").alias("next_offset")))
+
+
 def read_handled(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/handled", HANDLED_OUT).drop("batch")
 
