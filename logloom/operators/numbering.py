@@ -33,17 +33,28 @@ def time_block(ts: Column, width_micros: int = TIME_BLOCK_MICROS) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(width_micros))).cast("long")
 
 
-def sized_time_block(df: DataFrame, ts_col: str, target_rows: int = 1 << 20) -> Column:
-    """A time block whose width gives about ``target_rows`` rows per block on average.
-
-    Reads three numbers (min, max, count) of the column in one aggregate, so blocks
-    stay coarse on small inputs and fine on large ones.
+def with_time_blocks(df: DataFrame, ts_col: str, out: str = "_tb", target_rows: int = 1 << 20,
+                     max_blocks: int = 100_000, rel_err: float = 0.001) -> DataFrame:
+    """Add ``out``: a block number of ``ts_col`` whose blocks hold about ``target_rows`` rows each.
+
+    Block boundaries are approximate quantiles of the timestamps (at most ``max_blocks``
+    numbers reach the driver), so a burst of records inside a short time span is spread
+    over several blocks instead of piling up in one. Blocks are numbered in time order;
+    a single timestamp shared by very many rows still stays in one block.
     """
-    lo, hi, n = df.agg(F.min(F.unix_micros(ts_col)), F.max(F.unix_micros(ts_col)), F.count(F.lit(1))).first()
-    if not n or lo is None:
-        return time_block(F.col(ts_col))
-    width = max(1, -(-(hi - lo + 1) * int(target_rows) // int(n)))
-    return time_block(F.col(ts_col), width)
+    micros = F.unix_micros(F.col(ts_col)).cast("double")
+    n = df.count()
+    k = min(int(max_blocks), max(1, -(-n // int(target_rows))))
+    if k <= 1:
+        return df.withColumn(out, F.lit(0).cast("long"))
+    from pyspark.ml.feature import Bucketizer
+
+    probe = df.select(micros.alias("_us"))
+    bounds = sorted(set(probe.approxQuantile("_us", [i / k for i in range(1, k)], rel_err)))
+    splits = [float("-inf"), *bounds, float("inf")]
+    tagged = df.withColumn("_us", micros)
+    bucketed = Bucketizer(splits=splits, inputCol="_us", outputCol=out, handleInvalid="keep").transform(tagged)
+    return bucketed.withColumn(out, F.col(out).cast("long")).drop("_us")
 
 
 def block_starts(blocks: DataFrame, group_cols: Sequence[str], block_cols: Sequence[str],

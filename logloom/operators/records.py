@@ -53,9 +53,8 @@ def offset_gaps(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     boundaries come from the per-block min/max table, so no task sees a whole partition.
     """
     blk = offset_block(F.col("offset"), block)
-    d = (log.select("topic", "partition", "offset").withColumn("_blk", blk)
-         .repartition("topic", "partition", "_blk")
-         .dropDuplicates(["topic", "partition", "_blk", "offset"]))
+    # Copies collapse map-side in the distinct before any shuffle by block.
+    d = distinct_offsets(log).withColumn("_blk", blk)
     inner = (d.withColumn("_next", F.lead("offset").over(
         Window.partitionBy("topic", "partition", "_blk").orderBy("offset")))
         .select("topic", "partition", F.col("offset").alias("_prev"), "_next"))

@@ -147,7 +147,7 @@ def log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the written log read back from its new location.
     """
     target = new_work_dir(spark, "log-dedup")
-    write_log(log_table(spark, base_dir), target, dedupe=True)
+    write_log(logsrc.dedupe_records(log_table(spark, base_dir)), target)
     return read_path(spark, target, schemas.LOG).select(*schemas.LOG.fieldNames())
 
 

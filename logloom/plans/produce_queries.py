@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logloom import schemas
 from logloom.functions import routing
 from logloom.operators import produce
-from logloom.operators.numbering import offset_block, rank_in_order, sized_time_block
+from logloom.operators.numbering import offset_block, rank_in_order, with_time_blocks
 from logloom.plans.common import KEYED_TOPIC, log_table, records
 from logloom.session import new_work_dir
 from logloom.sinks.log import write_log
@@ -87,8 +87,8 @@ def keyed_produce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     routed = routing.route_by_key_suffix(_send_records(spark, base_dir), on_error="flag")
     (routed.where("error").withColumn("reason", F.lit("unroutable key"))
      .write.parquet(f"{work}/quarantine"))
-    numbered = produce.assign_offsets(routed.where(~F.col("error")), ends, "routed", SEND_ORDER,
-                                      {"_tb": sized_time_block(routed, "ts")})
+    good = with_time_blocks(routed.where(~F.col("error")), "ts")
+    numbered = produce.assign_offsets(good, ends, "routed", SEND_ORDER, {"_tb": F.col("_tb")}).drop("_tb")
     write_log(_receipts(numbered, KEYED_TOPIC), f"{work}/log")
     return read_path(spark, f"{work}/log", schemas.LOG).select("topic", "partition", "offset", "key", "value")
 
@@ -101,15 +101,14 @@ def atomic_produce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "atomic-produce")
     ends = produce.end_offsets(log_table(spark, base_dir), KEYED_TOPIC)
-    send = _send_records(spark, base_dir)
-    tblock = sized_time_block(send, "ts")
+    send = with_time_blocks(_send_records(spark, base_dir), "ts")
     ranked = rank_in_order(send.withColumn("_all", F.lit(KEYED_TOPIC)), ["_all"], SEND_ORDER,
-                           {"_tb": tblock}, out="_send_rank")
+                           {"_b": F.col("_tb")}, out="_send_rank")
     batched = ranked.withColumn("batch", F.floor((F.col("_send_rank") - 1) / F.lit(BATCH_SIZE)).cast("long"))
     routed = routing.route_by_key_suffix(batched, on_error="flag")
     committed, failed = produce.atomic_batches(routed)
     failed.write.parquet(f"{work}/failed-batches")
-    numbered = produce.assign_offsets(committed, ends, "routed", SEND_ORDER, {"_tb": tblock})
+    numbered = produce.assign_offsets(committed, ends, "routed", SEND_ORDER, {"_b": F.col("_tb")})
     out = numbered.select("batch", *[c.alias(n) for c, n in zip(
         [F.lit(KEYED_TOPIC), F.col("routed"), F.col("new_offset"), F.col("key"), F.col("value")],
         ["topic", "partition", "offset", "key", "value"])])

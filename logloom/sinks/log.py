@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame
 LOG_PARTITION_COLUMNS = ["topic", "partition"]
 
 
-def write_log(records: DataFrame, target: str, mode: str = "append", dedupe: bool = False) -> None:
+def write_log(records: DataFrame, target: str, mode: str = "append") -> None:
     """Write log records under ``topic=/partition=`` folders, files clustered by offset.
 
     Range-partitioning on (topic, partition, offset) gives each file a tight offset
     range, so later seeks skip files and row groups by their statistics, and a large
     log partition is written by many tasks instead of one; adaptive execution sizes the
-    ranges. With ``dedupe`` replayed copies (identical rows) are dropped after the range
-    shuffle, where all copies of a record already meet, so no second shuffle is needed.
+    ranges. Callers drop replayed copies before (with map-side partial aggregation), so
+    a record stored many times never piles up in one range.
     """
-    ranged = records.repartitionByRange("topic", "partition", "offset")
-    if dedupe:
-        ranged = ranged.dropDuplicates()
-    (ranged.sortWithinPartitions("topic", "partition", "offset")
+    (records.repartitionByRange("topic", "partition", "offset")
+     .sortWithinPartitions("topic", "partition", "offset")
      .write.mode(mode).partitionBy(*LOG_PARTITION_COLUMNS).parquet(target))
