@@ -17,6 +17,14 @@ from logloom.operators.joins import broadcast_if_small
 OPTION_KEY = ["template_id", "question_id", "option_value"]
 
 
+def _distinct_responses(responses: DataFrame) -> DataFrame:
+    """One row per response id. Resubmissions repeat whole rows, so in batch a hash
+    distinct over all columns drops them; a stream keeps only the ids in its state."""
+    if responses.isStreaming:
+        return responses.dropDuplicates(["response_id"])
+    return responses.dropDuplicates()
+
+
 def template_questions(registry: DataFrame, files: DataFrame) -> DataFrame:
     """One row per registry template and question of its file, with the question's position."""
     joined = registry.join(files, "template_file_path")
@@ -42,7 +50,7 @@ def active_templates(registry: DataFrame, files: DataFrame) -> DataFrame:
 def active_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct responses whose template id exactly equals an active template's id."""
     active = broadcast_if_small(registry.where("active").select("template_id"))
-    return responses.dropDuplicates(["response_id"]).join(active, "template_id", "left_semi")
+    return _distinct_responses(responses).join(active, "template_id", "left_semi")
 
 
 def votes(responses: DataFrame, options: DataFrame) -> DataFrame:
@@ -122,7 +130,7 @@ def validate_responses(responses: DataFrame, registry: DataFrame, files: DataFra
                                    "template_file_path", "left")
                              .join(question_maps(registry, files), "template_id", "left")
                              .select("template_id", F.lit(True).alias("known"), "active", "_file", "qmap"))
-    r = responses.dropDuplicates(["response_id"]).join(reg, "template_id", "left")
+    r = _distinct_responses(responses).join(reg, "template_id", "left")
     known = F.coalesce(F.col("known"), F.lit(False))
     file_present = known & F.coalesce(F.col("_file"), F.lit(False))
     null_answers = F.col("answers").isNull()

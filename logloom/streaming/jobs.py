@@ -209,13 +209,18 @@ APPENDED_OUT = T.StructType([
     T.StructField("source_offset", T.LongType())])
 
 
+ENDS_OUT = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("end", T.LongType())])
+
+
 def start_log_append(log: DataFrame, out: str, checkpoint: str, target_topic: str = "test-routed",
                      available_now: bool = True) -> StreamingQuery:
     """Route incoming keyed records by key suffix and append them to a new topic.
 
     Each batch continues every target partition from the end left by the committed
     batches before it, so a replayed batch gets the same offsets and no gaps appear.
-    Unroutable records go to ``out/quarantine``; the log is ``out/log``.
+    After its records, a batch writes its partitions' new ends to ``out/ends`` (a few
+    rows), so the next batch never rescans the appended log. Unroutable records go to
+    ``out/quarantine``; the log is ``out/log``.
     """
     recs = logsrc.dedupe_records(logsrc.record_columns(logsrc.subscribe(log, [KEYED_TOPIC])))
     routed = routing.route_by_key_suffix(recs, on_error="flag")
@@ -226,8 +231,8 @@ def start_log_append(log: DataFrame, out: str, checkpoint: str, target_topic: st
         try:
             write_batch(batch.where("error").withColumn("reason", F.lit("unroutable key")),
                         f"{out}/quarantine", batch_id)
-            ends = (read_batches(spark, f"{out}/log", APPENDED_OUT, before=batch_id)
-                    .groupBy("partition").agg((F.max("offset") + 1).alias("_end")))
+            ends = (read_batches(spark, f"{out}/ends", ENDS_OUT, before=batch_id)
+                    .groupBy("partition").agg(F.max("end").alias("_end")))
             good = (batch.where(~F.col("error"))
                     .withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"}))
             ranked = rank_in_order(good, ["routed"], ["source_partition", "source_offset"],
@@ -237,7 +242,10 @@ def start_log_append(log: DataFrame, out: str, checkpoint: str, target_topic: st
                         .select(F.lit(target_topic).alias("topic"), F.col("routed").alias("partition"),
                                 (F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1).alias("offset"),
                                 "key", "value", "source_partition", "source_offset"))
+            appended = appended.checkpoint(eager=True)
             write_batch(appended, f"{out}/log", batch_id)
+            write_batch(appended.groupBy("partition").agg((F.max("offset") + 1).alias("end")),
+                        f"{out}/ends", batch_id)
         finally:
             batch.unpersist()
 
