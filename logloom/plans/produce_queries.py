@@ -84,7 +84,8 @@ def keyed_produce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "keyed-produce")
     ends = produce.end_offsets(log_table(spark, base_dir), KEYED_TOPIC)
-    routed = routing.route_by_key_suffix(_send_records(spark, base_dir), on_error="flag")
+    # Several actions read the routed records; materialize them once.
+    routed = routing.route_by_key_suffix(_send_records(spark, base_dir), on_error="flag").checkpoint(eager=True)
     (routed.where("error").withColumn("reason", F.lit("unroutable key"))
      .write.parquet(f"{work}/quarantine"))
     good = with_time_blocks(routed.where(~F.col("error")), "ts")
@@ -105,7 +106,8 @@ def atomic_produce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     ranked = rank_in_order(send.withColumn("_all", F.lit(KEYED_TOPIC)), ["_all"], SEND_ORDER,
                            {"_b": F.col("_tb")}, out="_send_rank")
     batched = ranked.withColumn("batch", F.floor((F.col("_send_rank") - 1) / F.lit(BATCH_SIZE)).cast("long"))
-    routed = routing.route_by_key_suffix(batched, on_error="flag")
+    # The batch numbers and routes feed several actions; materialize them once.
+    routed = routing.route_by_key_suffix(batched, on_error="flag").checkpoint(eager=True)
     committed, failed = produce.atomic_batches(routed)
     failed.write.parquet(f"{work}/failed-batches")
     numbered = produce.assign_offsets(committed, ends, "routed", SEND_ORDER, {"_b": F.col("_tb")})
