@@ -68,6 +68,47 @@ def offset_gaps(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
                         (F.col("_next") - F.col("_prev") - 1).alias("missing"))
 
 
+def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Records whose producer time is earlier than that of some earlier offset in their partition.
+
+    The running maximum of ``ts`` along offsets is built per block: the maximum of all
+    earlier blocks comes from the small per-block table, the rest from a window inside
+    the block, so no task sees a whole partition.
+    """
+    tagged = records.select("topic", "partition", "offset", "ts").withColumn("_blk", offset_block(F.col("offset"), block))
+    per_block = tagged.groupBy("topic", "partition", "_blk").agg(F.max("ts").alias("_bmax"))
+    before = (per_block.withColumn("_prior", F.max("_bmax").over(
+        Window.partitionBy("topic", "partition").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)))
+        .drop("_bmax"))
+    inside = Window.partitionBy("topic", "partition", "_blk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.max("ts").over(inside))
+    keys = ["topic", "partition", "_blk"]
+    b = before.withColumnsRenamed({k: f"_b{k}" for k in keys})
+    joined = local.join(b, [local[k].eqNullSafe(b[f"_b{k}"]) for k in keys])
+    earlier = F.greatest(F.col("_local"), F.col("_prior"))
+    return (joined.withColumn("watermark_ts", earlier).where(F.col("ts") < F.col("watermark_ts"))
+            .select("topic", "partition", "offset", "ts", "watermark_ts",
+                    ((F.unix_micros("watermark_ts") - F.unix_micros("ts")) / F.lit(1e6)).alias("late_by_seconds")))
+
+
+def replay_runs(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Runs of records stored more than once: adjacent records of a partition (in offset
+    order, gaps skipped) that all have copies, with the number of extra stored rows.
+
+    Gaps-and-islands on two numberings: the rank of a record among all records of its
+    partition minus its rank among the copied records is constant along a run.
+    """
+    stored = log.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("_rows"))
+    blocks = {"_blk": offset_block(F.col("offset"), block)}
+    ranked = rank_in_order(stored, ["topic", "partition"], ["offset"], blocks, out="_all")
+    copied = rank_in_order(ranked.where(F.col("_rows") > 1), ["topic", "partition"], ["offset"], blocks, out="_dup")
+    return (copied.withColumn("_run", F.col("_all") - F.col("_dup"))
+            .groupBy("topic", "partition", "_run")
+            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                 F.count(F.lit(1)).alias("records"), F.sum(F.col("_rows") - 1).alias("extra_copies"))
+            .drop("_run"))
+
+
 def key_partition_audit(records: DataFrame) -> DataFrame:
     """Non-null keys whose records lie in two or more partitions of a topic."""
     per_part = (records.where(F.col("key").isNotNull())

@@ -135,6 +135,25 @@ l AS (SELECT "key", value, row_number() OVER (PARTITION BY "key" ORDER BY ts DES
 SELECT "key", value FROM l WHERE rn = 1 AND value IS NOT NULL
 """
 
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", ts FROM log_records),
+m AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark_ts FROM r)
+SELECT topic, "partition", "offset", ts, watermark_ts,
+       (epoch_us(watermark_ts) - epoch_us(ts)) / 1e6 AS late_by_seconds
+FROM m WHERE ts < watermark_ts
+"""
+
+REPLAY_RUNS_SQL = """
+WITH s AS (SELECT topic, "partition", "offset", count(*) AS n FROM log_records GROUP BY ALL),
+a AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS r_all FROM s),
+d AS (SELECT *, r_all - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run
+      FROM a WHERE n > 1)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS records, sum(n - 1) AS extra_copies
+FROM d GROUP BY topic, "partition", run
+"""
+
 APPROX_DISTINCT_KEYS_EXACT_SQL = """
 SELECT topic, "partition", CAST(count(DISTINCT "key") AS DOUBLE) AS distinct_keys
 FROM log_records GROUP BY topic, "partition"
@@ -256,6 +275,16 @@ def route_by_key_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     return routing.route_by_key_hash(records(spark, base_dir, columns=["key"]), HASH_PARTITIONS)
 
 
+def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose producer time runs behind an earlier offset of their partition, and by how much."""
+    return rec.late_records(records(spark, base_dir, columns=["ts"]))
+
+
+def replay_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of records that a replayed write stored more than once."""
+    return rec.replay_runs(log_table(spark, base_dir).select("topic", "partition", "offset"))
+
+
 def approx_distinct_keys(spark: SparkSession, base_dir: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of distinct non-null keys per topic partition.
 

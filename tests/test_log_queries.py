@@ -25,6 +25,8 @@ CASES = [
     ("route_by_key_suffix", lq.ROUTE_BY_KEY_SUFFIX_SQL),
     ("route_by_key_hash", lq.ROUTE_BY_KEY_HASH_SQL),
     ("latest_by_key", lq.LATEST_BY_KEY_SQL),
+    ("late_records", lq.LATE_RECORDS_SQL),
+    ("replay_runs", lq.REPLAY_RUNS_SQL),
 ]
 
 

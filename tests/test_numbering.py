@@ -49,3 +49,10 @@ def test_small_blocks_consumer_lag(spark, odd):
     positions = offsets.committed_positions(read_table(spark, odd, "offset_commits"))
     offs = rec.distinct_offsets(read_table(spark, odd, "log_records"))
     assert_same(offsets.consumer_lag(offs, positions, block=16), odd, offset_queries.CONSUMER_LAG_SQL)
+
+
+def test_small_blocks_late_records_and_replay_runs(spark, odd):
+    recs = records(spark, odd, columns=["ts"])
+    assert_same(rec.late_records(recs, block=16), odd, log_queries.LATE_RECORDS_SQL)
+    log = read_table(spark, odd, "log_records").select("topic", "partition", "offset")
+    assert_same(rec.replay_runs(log, block=16), odd, log_queries.REPLAY_RUNS_SQL)
