@@ -150,7 +150,7 @@ a AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "off
 d AS (SELECT *, r_all - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run
       FROM a WHERE n > 1)
 SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
-       count(*) AS records, sum(n - 1) AS extra_copies
+       count(*) AS records, CAST(sum(n - 1) AS BIGINT) AS extra_copies
 FROM d GROUP BY topic, "partition", run
 """
 
