@@ -117,8 +117,8 @@ def atomic_produce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     target = f"{work}/log"
     out.repartitionByRange("topic", "partition", "offset").sortWithinPartitions("topic", "partition", "offset") \
         .write.partitionBy("topic", "partition").parquet(target)
-    written = spark.read.parquet(target)
-    return written.select("batch", "topic", F.col("partition").cast("int"), "offset", "key", "value")
+    written = spark.read.schema(out.schema).parquet(target)
+    return written.select("batch", "topic", "partition", "offset", "key", "value")
 
 
 def partition_grow_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,6 +138,5 @@ def partition_grow_job(spark: SparkSession, base_dir: str) -> DataFrame:
                               "source_partition", "source_offset")
     target = new_work_dir(spark, "partition-grow")
     write_log(new_log, target)
-    return (spark.read.parquet(target)
-            .select("topic", F.col("partition").cast("int"), "offset", "key", "value",
-                    "source_partition", "source_offset"))
+    return (spark.read.schema(new_log.schema).parquet(target)
+            .select("topic", "partition", "offset", "key", "value", "source_partition", "source_offset"))

@@ -135,7 +135,7 @@ def survey_response_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     checked = surveys.validate_responses(*_tables(spark, base_dir))
     work = new_work_dir(spark, "survey-validation")
     checked.write.partitionBy("valid").parquet(work)
-    return spark.read.parquet(work).select(*checked.columns)
+    return spark.read.schema(checked.schema).parquet(work).select(*checked.columns)
 
 
 def survey_result_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,3 +64,38 @@ def test_small_tally_and_validation(spark):
     doc = surveys.result_documents(responses, registry, files).collect()
     assert len(doc) == 1 and doc[0].totalNumber == "4"
     assert [(a.label, a.value) for a in doc[0].statistics[0].answers] == [("A", 2), ("B", 1)]
+
+
+def _python_validation(base):
+    import pyarrow.parquet as pq_
+    registry = {r["template_id"]: r for r in pq_.read_table(f"{base}/template_registry.parquet").to_pylist()}
+    files = {r["template_file_path"]: r["questions"] for r in pq_.read_table(f"{base}/template_files.parquet").to_pylist()}
+    out = {}
+    for r in pq_.read_table(f"{base}/survey_responses.parquet").to_pylist():
+        reg = registry.get(r["template_id"]) if r["template_id"] is not None else None
+        known = reg is not None
+        active = known and bool(reg["active"])
+        questions = files.get(reg["template_file_path"]) if known else None
+        file_present = questions is not None
+        null_answers = r["answers"] is None
+        unknown = bad = repeated = None
+        if file_present and not null_answers:
+            opts = {}
+            for q in questions:
+                if q["questionId"] is not None:
+                    opts.setdefault(q["questionId"], set()).update(o["value"] for o in (q["options"] or []))
+            qids = [a["question_id"] for a in r["answers"]]
+            unknown = sum(1 for a in r["answers"] if a["question_id"] not in opts)
+            bad = sum(1 for a in r["answers"] if a["question_id"] in opts and a["answer"] not in (None, "")
+                      and a["answer"] not in opts[a["question_id"]])
+            repeated = len({q for q in qids if qids.count(q) > 1})
+        valid = active and file_present and not null_answers and unknown == 0 and bad == 0 and repeated == 0
+        out[r["response_id"]] = (r["template_id"], known, active, file_present, null_answers, unknown, bad, repeated, valid)
+    return out
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_response_validation_matches_python(spark, request, where):
+    base = request.getfixturevalue(where)
+    got = {r.response_id: tuple(r)[1:] for r in sq.survey_response_validation(spark, base).collect()}
+    assert got == _python_validation(base)
