@@ -90,7 +90,7 @@ def approx_heavy_words(words: DataFrame, share: float = 0.005, error: float = 0.
     """
     k = int(1.0 / error) + 1
     summaries = heavy_hitter_summaries(words, k)
-    total = summaries.where("is_total").agg(F.sum("cnt")).scalar()
+    total = words.agg(F.count(F.lit(1))).scalar()
     merged = (summaries.where(~F.col("is_total")).groupBy("word")
               .agg(F.sum("cnt").alias("cnt_estimate")))
     return (merged.where(F.col("cnt_estimate") >= F.lit(share - error) * total)

@@ -45,31 +45,69 @@ def _writer(df: DataFrame, checkpoint: str, mode: str, available_now: bool = Tru
 
 CHANGELOG_OUT = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
 
+ENDS_OUT = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("end", T.LongType())])
+
+
+def append_with_offsets(batch: DataFrame, out: str, batch_id: int, order_cols: list[str],
+                        blocks: dict | None = None) -> None:
+    """Append one micro-batch to a file topic under ``out/log``, numbering each partition's
+    records from the end left by the committed batches before it, then record the new
+    ends under ``out/ends`` (a few rows per batch, so no batch rescans the topic).
+
+    ``batch`` has a ``partition`` column; records are numbered in ``order_cols`` order.
+    A replayed batch reads the same ends and gets the same offsets.
+    """
+    spark = batch.sparkSession
+    ends = (read_batches(spark, f"{out}/ends", ENDS_OUT, before=batch_id)
+            .groupBy("partition").agg(F.max("end").alias("_end")))
+    ranked = rank_in_order(batch, ["partition"], order_cols, blocks or {"_b": F.lit(0)}, out="_rank")
+    numbered = (ranked.join(F.broadcast(ends), "partition", "left")
+                .withColumn("offset", F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1)
+                .drop("_end", "_rank")
+                .checkpoint(eager=True))
+    write_batch(numbered, f"{out}/log", batch_id)
+    write_batch(numbered.groupBy("partition").agg((F.max("offset") + 1).alias("end")), f"{out}/ends", batch_id)
+
+
+CHANGED_COUNTS = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType()),
+    T.StructField("offset", T.LongType())])
+
 
 def start_word_count(log: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running word count; each batch writes the words whose count changed to the
-    changelog topic as UTF-8 keys and 8-byte big-endian long values."""
+    """Running word count; each batch appends the words whose count changed to the
+    changelog topic ``out/log`` with gap-free offsets per partition (the words' hash
+    partition); ``read_changelog`` gives them as UTF-8 keys and 8-byte big-endian values."""
     recs = logsrc.dedupe_records(logsrc.subscribe(log, [TEXT_TOPIC]).select("topic", "partition", "offset", "value"))
     counts = explode_tokens(recs, keep=[]).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        wire = batch.select(F.lit(CHANGELOG_TOPIC).alias("topic"),
-                            routing.hash_partition(F.col("word"), 2).alias("partition"),
-                            codecs.encode_utf8(F.col("word")).alias("key"),
-                            codecs.encode_long(F.col("cnt")).alias("value"))
-        write_batch(wire, out, batch_id)
+        changed = batch.select(F.lit(CHANGELOG_TOPIC).alias("topic"),
+                               routing.hash_partition(F.col("word"), 2).alias("partition"),
+                               "word", "cnt")
+        append_with_offsets(changed, out, batch_id, ["word"])
 
     return _writer(counts, checkpoint, "update", available_now).foreachBatch(emit).start()
 
 
+def read_changelog(spark: SparkSession, out: str) -> DataFrame:
+    """The changelog topic as wire records: UTF-8 word keys, 8-byte big-endian counts."""
+    emitted = read_batches(spark, f"{out}/log", CHANGED_COUNTS)
+    return emitted.select("topic", "partition", "offset",
+                          codecs.encode_utf8(F.col("word")).alias("key"),
+                          codecs.encode_long(F.col("cnt")).alias("value"))
+
+
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
-    """Current count per word: the last emitted count (counts only rise)."""
-    emitted = read_batches(spark, out, CHANGELOG_OUT)
-    return (emitted.select(codecs.decode_utf8(F.col("key")).alias("word"),
-                           codecs.decode_long(F.col("value")).alias("cnt"), "batch")
-            .groupBy("word").agg(F.max_by("cnt", "batch").alias("cnt")))
+    """Current count per word, folded from the changelog: a word's latest record by offset."""
+    wire = read_changelog(spark, out)
+    decoded = wire.select(codecs.decode_utf8(F.col("key")).alias("word"),
+                          codecs.decode_long(F.col("value")).alias("cnt"), "partition", "offset")
+    return changelog.latest_by_key(decoded, "word", ["partition", "offset"], values=["cnt"], delete_when_null="cnt")
 
 
 def start_token_echo(log: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -209,9 +247,6 @@ APPENDED_OUT = T.StructType([
     T.StructField("source_offset", T.LongType())])
 
 
-ENDS_OUT = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("end", T.LongType())])
-
-
 def start_log_append(log: DataFrame, out: str, checkpoint: str, target_topic: str = "test-routed",
                      available_now: bool = True) -> StreamingQuery:
     """Route incoming keyed records by key suffix and append them to a new topic.
@@ -226,26 +261,16 @@ def start_log_append(log: DataFrame, out: str, checkpoint: str, target_topic: st
     routed = routing.route_by_key_suffix(recs, on_error="flag")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
         try:
             write_batch(batch.where("error").withColumn("reason", F.lit("unroutable key")),
                         f"{out}/quarantine", batch_id)
-            ends = (read_batches(spark, f"{out}/ends", ENDS_OUT, before=batch_id)
-                    .groupBy("partition").agg(F.max("end").alias("_end")))
             good = (batch.where(~F.col("error"))
-                    .withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"}))
-            ranked = rank_in_order(good, ["routed"], ["source_partition", "source_offset"],
-                                   {"_sp": F.col("source_partition"), "_blk": offset_block(F.col("source_offset"))},
-                                   out="_rank")
-            appended = (ranked.join(F.broadcast(ends.withColumnRenamed("partition", "routed")), "routed", "left")
-                        .select(F.lit(target_topic).alias("topic"), F.col("routed").alias("partition"),
-                                (F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1).alias("offset"),
-                                "key", "value", "source_partition", "source_offset"))
-            appended = appended.checkpoint(eager=True)
-            write_batch(appended, f"{out}/log", batch_id)
-            write_batch(appended.groupBy("partition").agg((F.max("offset") + 1).alias("end")),
-                        f"{out}/ends", batch_id)
+                    .select(F.lit(target_topic).alias("topic"), F.col("routed").alias("partition"),
+                            "key", "value", F.col("partition").alias("source_partition"),
+                            F.col("offset").alias("source_offset")))
+            append_with_offsets(good, out, batch_id, ["source_partition", "source_offset"],
+                                {"_sp": F.col("source_partition"), "_blk": offset_block(F.col("source_offset"))})
         finally:
             batch.unpersist()
 

@@ -60,9 +60,15 @@ def _log_chunks(odd, n=4, reverse=False):
 def test_word_count_job_restart(spark, odd):
     st = _two_phase(spark, _log_chunks(odd), schemas.LOG, jobs.start_word_count)
     assert rows_of(jobs.read_word_count(spark, st.out)) == rows_of(text_queries.word_count(spark, odd))
-    emitted = spark.read.parquet(st.out).select(F.col("key"), "batch", F.conv(F.hex("value"), 16, 10).cast("long").alias("c"))
-    per_word = emitted.groupBy("key").agg(F.count("*").alias("n"), F.countDistinct("c").alias("d"))
-    assert per_word.where("n != d").count() == 0
+    wire = jobs.read_changelog(spark, st.out)
+    spans = wire.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                                          F.count("*").alias("n"))
+    assert spans.where("lo != 0 OR hi != n - 1").count() == 0
+    from pyspark.sql import Window
+    from logloom.functions import codecs
+    counts = wire.select(F.col("key"), "partition", "offset", codecs.decode_long(F.col("value")).alias("c"))
+    prev = counts.withColumn("p", F.lag("c").over(Window.partitionBy("key").orderBy("partition", "offset")))
+    assert prev.where("p >= c").count() == 0
 
 
 def test_running_counts_restart(spark, odd):
