@@ -8,7 +8,6 @@ resubmissions repeat whole rows).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logloom import schemas
 from logloom.operators import surveys

@@ -7,7 +7,6 @@ and tokenizes the ``stream-in`` values (see ``logloom.functions.text``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logloom.functions.text import explode_tokens
 from logloom.operators import words

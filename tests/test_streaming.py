@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, rows_of
