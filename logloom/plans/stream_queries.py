@@ -158,4 +158,4 @@ def stream_users_ingest(spark: SparkSession, base_dir: str, runs: int = 2) -> Da
     start_after = read_table(spark, base_dir, "db_users_bak").agg(F.max("id")).first()[0]
     for _ in range(runs):
         polling.poll_once(lambda: read_table(spark, base_dir, "db_users"), work, start_after)
-    return polling.read_published(spark, work)
+    return polling.read_published(spark, work).select("key", "value")

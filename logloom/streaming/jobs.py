@@ -28,7 +28,7 @@ from logloom.operators import changelog, surveys, users
 from logloom.operators.numbering import offset_block, rank_in_order
 from logloom.session import ship_package
 from logloom.sources import log as logsrc
-from logloom.streaming.batches import read_batches, write_batch
+from logloom.streaming.batches import append_with_offsets, read_batches, write_batch
 
 TEXT_TOPIC = "stream-in"
 KEYED_TOPIC = "test"
@@ -48,30 +48,6 @@ CHANGELOG_OUT = T.StructType([
     T.StructField("offset", T.LongType()),
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())])
 
-ENDS_OUT = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("end", T.LongType())])
-
-
-def append_with_offsets(batch: DataFrame, out: str, batch_id: int, order_cols: list[str],
-                        blocks: dict | None = None) -> None:
-    """Append one micro-batch to a file topic under ``out/log``, numbering each partition's
-    records from the end left by the committed batches before it, then record the new
-    ends under ``out/ends`` (a few rows per batch, so no batch rescans the topic).
-
-    ``batch`` has a ``partition`` column; records are numbered in ``order_cols`` order.
-    A replayed batch reads the same ends and gets the same offsets.
-    """
-    spark = batch.sparkSession
-    ends = (read_batches(spark, f"{out}/ends", ENDS_OUT, before=batch_id)
-            .groupBy("partition").agg(F.max("end").alias("_end")))
-    ranked = rank_in_order(batch, ["partition"], order_cols, blocks or {"_b": F.lit(0)}, out="_rank")
-    numbered = (ranked.join(F.broadcast(ends), "partition", "left")
-                .withColumn("offset", F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1)
-                .drop("_end", "_rank")
-                .checkpoint(eager=True))
-    write_batch(numbered, f"{out}/log", batch_id)
-    write_batch(numbered.groupBy("partition").agg((F.max("offset") + 1).alias("end")), f"{out}/ends", batch_id)
-
-
 CHANGED_COUNTS = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType()),

@@ -178,6 +178,10 @@ def test_users_ingest_runs_publish_once(spark, odd):
     polling.poll_once(lambda: users_all.where(F.col("id") <= cut), out, start_after)
     polling.poll_once(lambda: users_all, out, start_after)
     assert polling.poll_once(lambda: users_all, out, start_after) == 0
-    got = polling.read_published(spark, out)
+    topic = polling.read_published(spark, out)
+    got = topic.select("key", "value")
     assert got.count() == got.select("key").distinct().count()
     assert rows_of(got) == rows_of(user_queries.users_ingest_records(spark, odd))
+    spans = topic.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
+                                           F.count("*").alias("n"))
+    assert spans.where("lo != 0 OR hi != n - 1").count() == 0
