@@ -95,22 +95,31 @@ def run_until_done(start: Callable[[], StreamingQuery]) -> None:
 ENDS_OUT = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("end", T.LongType())])
 
 
-def append_with_offsets(batch: DataFrame, out: str, batch_id: int, order_cols: list[str],
-                        blocks: dict | None = None) -> None:
+def append_with_offsets(batch: DataFrame | None, out: str, batch_id: int, order_cols: list[str],
+                        blocks: dict | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Append one micro-batch to a file topic under ``out/log``, numbering each partition's
     records from the end left by the committed batches before it, then record the new
     ends under ``out/ends`` (a few rows per batch, so no batch rescans the topic).
 
     ``batch`` has a ``partition`` column; records are numbered in ``order_cols`` order.
-    A replayed batch reads the same ends and gets the same offsets.
+    A replayed batch reads the same ends and gets the same offsets. When the records of
+    ``batch_id`` were already written (a replay after a failure between the two writes),
+    they are read back (``batch`` may then be None, given ``schema``) and only the ends
+    are completed. Returns the batch's records with their offsets.
     """
-    spark = batch.sparkSession
-    ends = (read_batches(spark, f"{out}/ends", ENDS_OUT, before=batch_id)
-            .groupBy("partition").agg(F.max("end").alias("_end")))
-    ranked = rank_in_order(batch, ["partition"], order_cols, blocks or {"_b": F.lit(0)}, out="_rank")
-    numbered = (ranked.join(F.broadcast(ends), "partition", "left")
-                .withColumn("offset", F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1)
-                .drop("_end", "_rank")
-                .checkpoint(eager=True))
-    write_batch(numbered, f"{out}/log", batch_id)
+    spark = SparkSession.getActiveSession() if batch is None else batch.sparkSession
+    if batch_id in committed_batches(spark, f"{out}/log"):
+        if schema is None:
+            schema = T.StructType([*batch.schema.fields, T.StructField("offset", T.LongType())])
+        numbered = read_batches(spark, f"{out}/log", schema).where(F.col("batch") == batch_id).drop("batch")
+    else:
+        ends = (read_batches(spark, f"{out}/ends", ENDS_OUT, before=batch_id)
+                .groupBy("partition").agg(F.max("end").alias("_end")))
+        ranked = rank_in_order(batch, ["partition"], order_cols, blocks or {"_b": F.lit(0)}, out="_rank")
+        numbered = (ranked.join(F.broadcast(ends), "partition", "left")
+                    .withColumn("offset", F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1)
+                    .select(*batch.columns, "offset")
+                    .checkpoint(eager=True))
+        write_batch(numbered, f"{out}/log", batch_id)
     write_batch(numbered.groupBy("partition").agg((F.max("offset") + 1).alias("end")), f"{out}/ends", batch_id)
+    return numbered

@@ -48,7 +48,7 @@ def poll_once(read_source: Callable[[], DataFrame], out: str, start_after: int |
     if run_id in committed_batches(spark, f"{out}/log"):
         # The records of this run were published but its progress was not recorded:
         # finish the run from what was published instead of reading the source again.
-        published = read_batches(spark, f"{out}/log", RECORDS).where(F.col("batch") == run_id)
+        published = append_with_offsets(None, out, run_id, ["key"], schema=RECORDS)
         top, n = published.agg(F.max(F.col("key").cast("long")), F.count(F.lit(1))).first()
     else:
         fresh = users.rows_after(source, after).checkpoint(eager=True)

@@ -185,3 +185,20 @@ def test_users_ingest_runs_publish_once(spark, odd):
     spans = topic.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
                                            F.count("*").alias("n"))
     assert spans.where("lo != 0 OR hi != n - 1").count() == 0
+
+
+def test_append_recovers_missing_ends(spark):
+    from logloom.streaming.batches import append_with_offsets, read_batches
+    from logloom.streaming.polling import RECORDS
+    out = tempfile.mkdtemp(prefix="append-", dir=os.environ.get("TMPDIR")) + "/t"
+    rows = spark.createDataFrame([("t", i % 2, f"k{i}", "v") for i in range(6)],
+                                 "topic string, partition int, key string, value string")
+    first = append_with_offsets(rows, out, 0, ["key"])
+    # a failure after the records but before the ends: the ends of batch 0 are missing
+    import shutil
+    shutil.rmtree(f"{out}/ends/batch=000000000000")
+    again = append_with_offsets(None, out, 0, ["key"], schema=RECORDS)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    nxt = append_with_offsets(rows, out, 1, ["key"])
+    assert sorted(r.offset for r in nxt.where("partition = 0").collect()) == [3, 4, 5]
+    assert read_batches(spark, f"{out}/log", RECORDS).count() == 12
