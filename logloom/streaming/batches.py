@@ -92,6 +92,8 @@ def run_until_done(start: Callable[[], StreamingQuery]) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+HASH_BLOCKS = 1024
+
 ENDS_OUT = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("end", T.LongType())])
 
 
@@ -101,7 +103,9 @@ def append_with_offsets(batch: DataFrame | None, out: str, batch_id: int, order_
     records from the end left by the committed batches before it, then record the new
     ends under ``out/ends`` (a few rows per batch, so no batch rescans the topic).
 
-    ``batch`` has a ``partition`` column; records are numbered in ``order_cols`` order.
+    ``batch`` has a ``partition`` column; records are numbered in ``order_cols`` order,
+    cut into ``blocks`` (see ``rank_in_order``); without ``blocks`` the order inside the
+    batch is taken as free and records are numbered by a hash of ``order_cols``.
     A replayed batch reads the same ends and gets the same offsets. When the records of
     ``batch_id`` were already written (a replay after a failure between the two writes),
     they are read back (``batch`` may then be None, given ``schema``) and only the ends
@@ -115,7 +119,12 @@ def append_with_offsets(batch: DataFrame | None, out: str, batch_id: int, order_
     else:
         ends = (read_batches(spark, f"{out}/ends", ENDS_OUT, before=batch_id)
                 .groupBy("partition").agg(F.max("end").alias("_end")))
-        ranked = rank_in_order(batch, ["partition"], order_cols, blocks or {"_b": F.lit(0)}, out="_rank")
+        if blocks is None:
+            # The order inside a batch is free: number by hash bucket first, so each
+            # bucket is one block and no task holds a whole partition of the batch.
+            blocks = {"_b": F.pmod(F.xxhash64(*order_cols), F.lit(HASH_BLOCKS))}
+            order_cols = ["_b", *order_cols]
+        ranked = rank_in_order(batch, ["partition"], order_cols, blocks, out="_rank")
         numbered = (ranked.join(F.broadcast(ends), "partition", "left")
                     .withColumn("offset", F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1)
                     .select(*batch.columns, "offset")
