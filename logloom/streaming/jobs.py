@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,8 @@ def _running_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     n = sum(len(b) for b in batches)
     start = state.get[0] if state.exists else 0
     state.update((start + n,))
-    yield pd.DataFrame({"word": [key[0]] * n, "cnt": range(start + 1, start + n + 1)})
+    yield pd.DataFrame({"word": np.full(n, key[0], dtype=object),
+                        "cnt": np.arange(start + 1, start + n + 1, dtype=np.int64)})
 
 
 def start_running_counts(log: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
