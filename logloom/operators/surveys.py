@@ -143,8 +143,18 @@ def validate_responses(responses: DataFrame, registry: DataFrame, files: DataFra
     unknown = F.size(F.filter("answers", lambda a: ~in_file(a)))
     bad = F.size(F.filter("answers", lambda a: in_file(a) & a["answer"].isNotNull() & (a["answer"] != "")
                           & ~F.array_contains(F.element_at(F.col("qmap"), a["question_id"]), a["answer"])))
-    repeated = F.size(F.array_distinct(F.filter(
-        qids, lambda q: F.size(F.filter(qids, lambda x: x.eqNullSafe(q))) > 1)))
+    # Distinct question ids given more than once: sort the ids, then count the places
+    # where an id equals its predecessor but not the one before that (n log n per row).
+    ordered = F.array_sort(qids)
+    n = F.size(ordered)
+
+    def at(i):
+        return F.element_at(ordered, i)
+
+    repeated = F.when(n >= 2, F.size(F.filter(
+        F.sequence(F.lit(2), n),
+        lambda i: at(i).eqNullSafe(at(i - 1))
+        & ((i == 2) | ~at(i - 1).eqNullSafe(at(F.greatest(i - 2, F.lit(1))))))).otherwise(0)
     out = r.select(
         "response_id", "template_id", known.alias("known"),
         (known & F.coalesce(F.col("active"), F.lit(False))).alias("active"),
