@@ -151,10 +151,11 @@ def validate_responses(responses: DataFrame, registry: DataFrame, files: DataFra
     def at(i):
         return F.element_at(ordered, i)
 
-    repeated = F.when(n >= 2, F.size(F.filter(
-        F.sequence(F.lit(2), n),
-        lambda i: at(i).eqNullSafe(at(i - 1))
-        & ((i == 2) | ~at(i - 1).eqNullSafe(at(F.greatest(i - 2, F.lit(1))))))).otherwise(0)
+    def starts_repeat(i):
+        first_of_run = (i == 2) | ~at(i - 1).eqNullSafe(at(F.greatest(i - 2, F.lit(1))))
+        return at(i).eqNullSafe(at(i - 1)) & first_of_run
+
+    repeated = F.when(n >= 2, F.size(F.filter(F.sequence(F.lit(2), n), starts_repeat))).otherwise(0)
     out = r.select(
         "response_id", "template_id", known.alias("known"),
         (known & F.coalesce(F.col("active"), F.lit(False))).alias("active"),
