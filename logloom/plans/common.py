@@ -21,13 +21,16 @@ def records(spark: SparkSession, base_dir: str, topics: list[str] | None = None,
             columns: list[str] | None = None) -> DataFrame:
     """Stored records, one row per (topic, partition, offset), optionally of some topics.
 
-    Columns are pruned before the dedup shuffle, so only what the job needs moves.
+    Columns are pruned before the dedup, so only what the job needs moves; rows with
+    values keep the text in place unless they have copies (``dedupe_wide_records``).
     """
     log = log_table(spark, base_dir)
     if topics is not None:
         log = logsrc.subscribe(log, topics)
     if columns is not None:
         log = log.select(*dict.fromkeys(["topic", "partition", "offset", *columns]))
+    if columns is None or "value" in columns:
+        return logsrc.dedupe_wide_records(log)
     return logsrc.dedupe_records(log)
 
 
