@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.session import checkpoint_root
+
 # Largest row count a dimension-like side may have to be broadcast explicitly. Above
 # it the join is left to the planner (shuffle join, or adaptive broadcast at runtime).
 BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``broadcast`` of ``df`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the small
-    side and never scans a large one in full.
+    At most ``max_rows + 1`` rows are materialized once in the checkpoint folder and
+    counted there; when they are all of ``df``, that materialized copy is what gets
+    broadcast, so the side is computed once and never scanned in full when large.
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    checkpoint_root(df.sparkSession)
+    capped = df.limit(int(max_rows) + 1).checkpoint(eager=True)
+    return F.broadcast(capped) if capped.count() <= max_rows else df

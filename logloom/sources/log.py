@@ -49,6 +49,7 @@ def dedupe_wide_records(log: DataFrame, max_copied_keys: int = 1_000_000) -> Dat
               .where(F.col("_rows") > 1).select(*LOG_KEY))
     keys = broadcast_if_small(copied, max_copied_keys)
     if keys is copied:
+        # Too many copied keys to broadcast: drop copies with one hash dedup instead.
         return log.dropDuplicates()
     singles = log.join(keys, LOG_KEY, "left_anti")
     copies = log.join(keys, LOG_KEY, "left_semi").dropDuplicates()
