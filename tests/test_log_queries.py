@@ -57,3 +57,9 @@ def test_wide_dedup_paths_agree(spark, odd):
     want = rows_of(log.distinct())
     assert rows_of(logsrc.dedupe_wide_records(log)) == want
     assert rows_of(logsrc.dedupe_wide_records(log, max_copied_keys=0)) == want
+
+
+def test_records_take_the_wide_path_on_large_inputs(spark, odd, monkeypatch):
+    from logloom.plans import common
+    monkeypatch.setattr(common, "WIDE_DEDUP_MIN_BYTES", 0)
+    assert_same(common.records(spark, odd), odd, lq.DISTINCT_RECORDS_SQL)
