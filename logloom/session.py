@@ -77,7 +77,11 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(pkg_dir)
-    on_path = parent in os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    # Workers inherit the environment the JVM started with (plus executor settings),
+    # not the driver process's current one, so look there.
+    worker_path = [sc._jvm.System.getenv("PYTHONPATH") or "", sc.environment.get("PYTHONPATH", ""),
+                   sc.getConf().get("spark.executorEnv.PYTHONPATH", "")]
+    on_path = any(parent in p.split(os.pathsep) for p in worker_path if p)
     if not on_path and "site-packages" not in pkg_dir:
         target = os.path.join(tempfile.mkdtemp(prefix="logloom-pkg-"), "logloom.zip")
         with zipfile.ZipFile(target, "w") as zf:
