@@ -20,19 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default block widths: offsets per block, and microseconds per block for time order.
+# Default block width: offsets per block.
 OFFSET_BLOCK = 1 << 16
-TIME_BLOCK_MICROS = 60 * 1_000_000
 
 
 def offset_block(offset: Column, width: int = OFFSET_BLOCK) -> Column:
     return F.floor(offset / F.lit(int(width))).cast("long")
 
 
-def time_block(ts: Column, width_micros: int = TIME_BLOCK_MICROS) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(int(width_micros))).cast("long")
-
-
 def with_time_blocks(df: DataFrame, ts_col: str, out: str = "_tb", target_rows: int = 1 << 20,
                      max_blocks: int = 100_000, rel_err: float = 0.001) -> DataFrame:
     """Add ``out``: a block number of ``ts_col`` whose blocks hold about ``target_rows`` rows each.

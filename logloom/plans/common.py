@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom import schemas
 from logloom.sources import log as logsrc
-from logloom.sources.tables import input_bytes, read_table, stream_table
+from logloom.sources.tables import input_bytes, read_table
 
 TEXT_TOPIC = "stream-in"
 KEYED_TOPIC = "test"
@@ -37,7 +36,3 @@ def records(spark: SparkSession, base_dir: str, topics: list[str] | None = None,
     if (columns is None or "value" in columns) and input_bytes(log) >= WIDE_DEDUP_MIN_BYTES:
         return logsrc.dedupe_wide_records(log)
     return logsrc.dedupe_records(log)
-
-
-def stream_log(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_table(spark, base_dir, "log_records", schemas.LOG, max_files_per_trigger)

@@ -394,7 +394,3 @@ def read_survey_tally(spark: SparkSession, options: DataFrame, out: str) -> Data
               .agg(F.max_by("votes", "batch").alias("votes")))
     return (options.select(*surveys.OPTION_KEY).distinct().join(latest, surveys.OPTION_KEY, "left")
             .select(*surveys.OPTION_KEY, F.coalesce("votes", F.lit(0)).cast("long").alias("votes")))
-
-
-def stream_schema(name: str) -> T.StructType:
-    return schemas.TABLES[name]
