@@ -1,0 +1 @@
+"""DataFrame operators: dedup, block numbering, offsets, changelogs, producing, users tables, questionnaires, handlers and sketches."""

@@ -1,0 +1 @@
+"""Writers: the offset-clustered log layout and Kafka sink helpers."""
