@@ -119,7 +119,7 @@ def key_partition_audit(records: DataFrame) -> DataFrame:
 
 
 def top_k(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], k: int,
-          spread_col: str, spread: int = 64, rank_col: str = "rank") -> DataFrame:
+          spread_col: str, spread: int = 1024, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order_cols`` order, with a 1-based rank.
 
     Candidates are first cut to ``k`` per (group, hash bucket of ``spread_col``) in
