@@ -91,6 +91,30 @@ def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
                     ((F.unix_micros("watermark_ts") - F.unix_micros("ts")) / F.lit(1e6)).alias("late_by_seconds")))
 
 
+def key_order_audit(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Per (topic, partition, key): records whose producer time is earlier than that of the
+    key's previous record in offset order ("inversions"), for keys with at least one.
+
+    The previous record of the same key is found inside each offset block with ``lag``;
+    for a key's first record in a block it comes from the key's last record in an
+    earlier block (a small per-block summary), so a hot key never sits in one task.
+    """
+    keyed = (records.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "key", "ts")
+             .withColumn("_blk", offset_block(F.col("offset"), block)))
+    group = ["topic", "partition", "key"]
+    inside = Window.partitionBy(*group, "_blk").orderBy("offset")
+    local = keyed.withColumn("_prev_ts", F.lag("ts").over(inside))
+    ends = (keyed.groupBy(*group, "_blk").agg(F.max_by("ts", "offset").alias("_last_ts"))
+            .withColumn("_carry", F.lag("_last_ts").over(Window.partitionBy(*group).orderBy("_blk")))
+            .drop("_last_ts"))
+    keys = [*group, "_blk"]
+    e = ends.withColumnsRenamed({k: f"_e{k}" for k in keys})
+    joined = local.join(e, [local[k].eqNullSafe(e[f"_e{k}"]) for k in keys])
+    prev = F.coalesce(F.col("_prev_ts"), F.col("_carry"))
+    return (joined.where(F.col("ts") < prev).groupBy(*group)
+            .agg(F.count(F.lit(1)).alias("inversions")))
+
+
 def replay_runs(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Runs of records stored more than once: adjacent records of a partition (in offset
     order, gaps skipped) that all have copies, with the number of extra stored rows.

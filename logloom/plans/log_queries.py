@@ -154,6 +154,12 @@ SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_
 FROM d GROUP BY topic, "partition", run
 """
 
+KEY_ORDER_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "key", ts FROM log_records WHERE "key" IS NOT NULL),
+l AS (SELECT *, lag(ts) OVER (PARTITION BY topic, "partition", "key" ORDER BY "offset") AS prev_ts FROM r)
+SELECT topic, "partition", "key", count(*) AS inversions FROM l WHERE ts < prev_ts GROUP BY ALL
+"""
+
 APPROX_DISTINCT_KEYS_EXACT_SQL = """
 SELECT topic, "partition", CAST(count(DISTINCT "key") AS DOUBLE) AS distinct_keys
 FROM log_records GROUP BY topic, "partition"
@@ -280,6 +286,11 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.late_records(records(spark, base_dir, columns=["ts"]))
 
 
+def key_order_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys whose records run backwards in producer time within a partition, with the count."""
+    return rec.key_order_audit(records(spark, base_dir, columns=["key", "ts"]))
+
+
 def replay_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of records that a replayed write stored more than once."""
     return rec.replay_runs(log_table(spark, base_dir).select("topic", "partition", "offset"))

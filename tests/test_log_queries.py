@@ -27,6 +27,7 @@ CASES = [
     ("latest_by_key", lq.LATEST_BY_KEY_SQL),
     ("late_records", lq.LATE_RECORDS_SQL),
     ("replay_runs", lq.REPLAY_RUNS_SQL),
+    ("key_order_audit", lq.KEY_ORDER_AUDIT_SQL),
 ]
 
 

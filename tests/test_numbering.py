@@ -56,3 +56,8 @@ def test_small_blocks_late_records_and_replay_runs(spark, odd):
     assert_same(rec.late_records(recs, block=16), odd, log_queries.LATE_RECORDS_SQL)
     log = read_table(spark, odd, "log_records").select("topic", "partition", "offset")
     assert_same(rec.replay_runs(log, block=16), odd, log_queries.REPLAY_RUNS_SQL)
+
+
+def test_small_blocks_key_order_audit(spark, odd):
+    recs = records(spark, odd, columns=["key", "ts"])
+    assert_same(rec.key_order_audit(recs, block=16), odd, log_queries.KEY_ORDER_AUDIT_SQL)
