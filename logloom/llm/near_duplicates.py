@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from logloom.llm.components import connected_components
-from logloom.llm.tables import stored
+from logloom.llm.tables import small_side, stored
 from logloom.llm.words import mix, text_passes, word_hashes
 from logloom.session import ship_package
 
@@ -168,8 +168,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
                   .agg(F.min_by(F.struct("doc_id", "keys", "s0", "s1", "s2", "s3"), "doc_id").alias("first"))
                   .select(*same, "first.*"), "distinct-sets")
     pairs = stored(candidate_pairs(sets, percent), "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    shingles = stored(documents.join(wanted, "doc_id")
+    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired")
+    shingles = stored(documents.join(small_side(wanted), "doc_id")
                       .mapInArrow(_set_batches, "doc_id long, shingles array<long>"), "shingles")
     common = F.size(F.array_intersect("in_a", "in_b"))
     links = pairs.join(shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a") \
