@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import codecs
@@ -38,17 +38,22 @@ def latest_by_key(changes: DataFrame, key: str | Sequence[str], order_by: Sequen
     return folded
 
 
+def malformed(long_topics: Sequence[str] = ("stream-out",)) -> Column:
+    """Whether a wire record's key or value is not what its topic holds."""
+    is_long = F.col("topic").isin(list(long_topics))
+    return codecs.utf8_malformed(F.col("key")) | F.when(is_long, codecs.long_malformed(F.col("value"))) \
+        .otherwise(codecs.utf8_malformed(F.col("value")))
+
+
 def decode_wire(wire: DataFrame, long_topics: Sequence[str] = ("stream-out",)) -> DataFrame:
     """Decode keys as UTF-8 and values as longs (named topics) or UTF-8 text; flag malformed rows."""
     is_long = F.col("topic").isin(list(long_topics))
-    key_bad = codecs.utf8_malformed(F.col("key"))
-    value_bad = F.when(is_long, codecs.long_malformed(F.col("value"))).otherwise(codecs.utf8_malformed(F.col("value")))
     return wire.select(
         "topic", "partition", "offset",
         codecs.decode_utf8(F.col("key")).alias("key"),
         F.when(~is_long, codecs.decode_utf8(F.col("value"))).alias("value_text"),
         F.when(is_long, codecs.decode_long(F.col("value"))).alias("value_long"),
-        (key_bad | value_bad).alias("malformed"),
+        malformed(long_topics).alias("malformed"),
         *[c for c in ("ts",) if c in wire.columns])
 
 

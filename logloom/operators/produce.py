@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.joins import broadcast_if_small
 from logloom.operators.numbering import rank_in_order
 
 
@@ -30,7 +29,7 @@ def assign_offsets(routed: DataFrame, ends: DataFrame, target_col: str,
                    out: str = "new_offset") -> DataFrame:
     """Number routed rows per target partition in send order, continuing from each end."""
     ranked = rank_in_order(routed, [target_col], order_cols, blocks, out="_rank")
-    e = broadcast_if_small(ends.withColumnRenamed("partition", target_col))
+    e = ends.withColumnRenamed("partition", target_col)
     return (ranked.join(e, target_col, "left")
             .withColumn(out, F.coalesce(F.col("_end"), F.lit(0)) + F.col("_rank") - 1)
             .drop("_rank", "_end"))
@@ -40,5 +39,5 @@ def atomic_batches(routed: DataFrame, batch_col: str = "batch", error_col: str =
     """Split routed rows into those of batches without any error and the list of failed batches."""
     failed = (routed.where(F.col(error_col)).groupBy(batch_col)
               .agg(F.count(F.lit(1)).alias("bad_records")))
-    committed = routed.join(broadcast_if_small(failed.select(batch_col)), batch_col, "left_anti")
+    committed = routed.join(failed.select(batch_col), batch_col, "left_anti")
     return committed, failed

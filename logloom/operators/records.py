@@ -178,8 +178,13 @@ def chunk_records(records: DataFrame, size: int = 5, block: int = OFFSET_BLOCK)
 
 
 def page(records: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` smallest offsets of an already-seeked partition, plus the next position."""
-    first = records.orderBy("offset").limit(int(n))
+    """The ``n`` smallest offsets of an already-seeked partition, plus the next position.
+
+    The offsets are found first, on their column alone; only their rows are then read in
+    full and freed of replayed copies.
+    """
+    offsets = records.select("offset").distinct().orderBy("offset").limit(int(n))
+    first = records.join(F.broadcast(offsets), "offset", "left_semi").select(*records.columns).dropDuplicates()
     return first.withColumn("next_offset", F.max("offset").over(Window.partitionBy()) + 1)
 
 

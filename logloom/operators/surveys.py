@@ -1,6 +1,6 @@
 """Questionnaires: templates, responses, votes, tallies and nested result documents.
 
-The registry and the template files are small fixed dimensions; they are broadcast
+The registry and the template files are small fixed dimensions; Spark broadcasts them
 (after a size check) into joins with the responses, which grow with the data. A vote
 is a distinct (response_id, question_id, answer) whose answer equals one of the
 question's option values exactly. Template ids, question ids and answers all compare
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.joins import broadcast_if_small
 
 OPTION_KEY = ["template_id", "question_id", "option_value"]
 
@@ -49,7 +48,7 @@ def active_templates(registry: DataFrame, files: DataFrame) -> DataFrame:
 
 def active_responses(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct responses whose template id exactly equals an active template's id."""
-    active = broadcast_if_small(registry.where("active").select("template_id"))
+    active = registry.where("active").select("template_id")
     return _distinct_responses(responses).join(active, "template_id", "left_semi")
 
 
@@ -57,10 +56,10 @@ def votes(responses: DataFrame, options: DataFrame) -> DataFrame:
     """Distinct (template_id, question_id, option_value, response_id) votes.
 
     ``options`` lists the options of the templates that count. Answers are matched to
-    them in a broadcast join before the distinct, so only real votes are shuffled.
+    them in a join before the distinct, so only real votes are shuffled.
     Copies of a response give the same votes, so they need no separate dedup.
     """
-    opts = broadcast_if_small(options.select(*OPTION_KEY).distinct())
+    opts = options.select(*OPTION_KEY).distinct()
     answers = responses.select("response_id", "template_id", F.explode("answers").alias("a")) \
         .select("response_id", "template_id", F.col("a.question_id").alias("question_id"),
                 F.col("a.answer").alias("option_value"))
@@ -75,7 +74,7 @@ def tally(responses: DataFrame, options: DataFrame) -> DataFrame:
 
 def response_totals(responses: DataFrame, templates: DataFrame) -> DataFrame:
     """Distinct responses per counted template (null answers included)."""
-    t = broadcast_if_small(templates.select("template_id"))
+    t = templates.select("template_id")
     return (responses.select("template_id", "response_id").join(t, "template_id", "left_semi")
             .distinct().groupBy("template_id").agg(F.count(F.lit(1)).alias("responses")))
 
@@ -114,7 +113,7 @@ def question_maps(registry: DataFrame, files: DataFrame) -> DataFrame:
         F.coalesce(F.transform("q.options", lambda o: o["value"]), F.array().cast("array<string>")).alias("values"))
     per_q = (opts.where(F.col("question_id").isNotNull())
              .groupBy("template_id", "question_id")
-             .agg(F.array_distinct(F.flatten(F.collect_list("values"))).alias("values")))
+             .agg(F.array_compact(F.array_distinct(F.flatten(F.collect_list("values")))).alias("values")))
     return per_q.groupBy("template_id").agg(
         F.map_from_entries(F.collect_list(F.struct("question_id", "values"))).alias("qmap"))
 
@@ -122,10 +121,10 @@ def question_maps(registry: DataFrame, files: DataFrame) -> DataFrame:
 def validate_responses(responses: DataFrame, registry: DataFrame, files: DataFrame) -> DataFrame:
     """Flag every distinct response with the reasons it cannot be counted.
 
-    The per-template question maps are broadcast; each response is checked inside its
+    The per-template question maps are a small side of a join; each response is checked inside its
     own row with higher-order functions, so no response is shuffled after the dedup.
     """
-    reg = broadcast_if_small(registry.select("template_id", "active", "template_file_path")
+    reg = (registry.select("template_id", "active", "template_file_path")
                              .join(files.select("template_file_path", F.lit(True).alias("_file")),
                                    "template_file_path", "left")
                              .join(question_maps(registry, files), "template_id", "left")

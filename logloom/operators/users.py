@@ -47,8 +47,12 @@ def snapshot_diff(source: DataFrame, replica: DataFrame) -> DataFrame:
 
 
 def valid_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a change feed into applicable changes and rejected ones (username too long)."""
-    too_long = F.coalesce(F.char_length("username") > USERNAME_MAX, F.lit(False))
+    """Split a change feed into applicable changes and rejected ones (username too long).
+
+    A deletion stores no name, so it applies whatever name it carries.
+    """
+    too_long = F.coalesce((F.char_length("username") > USERNAME_MAX)
+                          & ~F.coalesce(F.col("deleted"), F.lit(False)), F.lit(False))
     rejected = changes.where(too_long).withColumn("reason", F.lit(f"username over {USERNAME_MAX} characters"))
     return changes.where(~too_long), rejected
 

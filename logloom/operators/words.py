@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.text import explode_tokens
-from logloom.session import ship_package
+from logloom.session import new_work_dir, ship_package
 from logloom.operators.numbering import OFFSET_BLOCK, block_starts, offset_block
 
 
@@ -89,8 +89,10 @@ def approx_heavy_words(words: DataFrame, share: float = 0.005, error: float = 0.
     above ``share`` and no word below ``share - error``.
     """
     k = int(1.0 / error) + 1
-    summaries = heavy_hitter_summaries(words, k)
-    total = words.agg(F.count(F.lit(1))).scalar()
+    path = new_work_dir(words.sparkSession, "heavy-hitters")
+    heavy_hitter_summaries(words, k).write.parquet(path)
+    summaries = words.sparkSession.read.parquet(path)
+    total = summaries.where("is_total").agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0]
     merged = (summaries.where(~F.col("is_total")).groupBy("word")
               .agg(F.sum("cnt").alias("cnt_estimate")))
     return (merged.where(F.col("cnt_estimate") >= F.lit(share - error) * total)

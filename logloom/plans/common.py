@@ -5,34 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.sources import log as logsrc
-from logloom.sources.tables import input_bytes, read_table
+from logloom.sources.tables import read_table
 
 TEXT_TOPIC = "stream-in"
 KEYED_TOPIC = "test"
 CHANGELOG_TOPIC = "stream-out"
 
-# Above this input size, dedup of rows with values shuffles only the copied rows; below
-# it a single hash-dedup shuffle of everything is cheaper than the extra key pass.
-WIDE_DEDUP_MIN_BYTES = 1 << 30
-
 
 def log_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "log_records")
 
 
-def records(spark: SparkSession, base_dir: str, topics: list[str] | None = None,
-            columns: list[str] | None = None) -> DataFrame:
-    """Stored records, one row per (topic, partition, offset), optionally of some topics.
-
-    Columns are pruned before the dedup, so only what the job needs moves. On large
-    inputs, rows with values keep the text in place unless they have copies
-    (``dedupe_wide_records``); small inputs take one hash-dedup shuffle.
-    """
+def stored_rows(spark: SparkSession, base_dir: str, topics: list[str] | None = None,
+                columns: list[str] | None = None) -> DataFrame:
+    """Rows of the log as stored, replayed copies included, with only the columns a job needs."""
     log = log_table(spark, base_dir)
     if topics is not None:
         log = logsrc.subscribe(log, topics)
-    if columns is not None:
-        log = log.select(*dict.fromkeys(["topic", "partition", "offset", *columns]))
-    if (columns is None or "value" in columns) and input_bytes(log) >= WIDE_DEDUP_MIN_BYTES:
-        return logsrc.dedupe_wide_records(log)
-    return logsrc.dedupe_records(log)
+    return log if columns is None else log.select(*dict.fromkeys(["topic", "partition", "offset", *columns]))
+
+
+def records(spark: SparkSession, base_dir: str, topics: list[str] | None = None,
+            columns: list[str] | None = None) -> DataFrame:
+    """Stored records, one row per (topic, partition, offset), optionally of some topics."""
+    return logsrc.dedupe_records(stored_rows(spark, base_dir, topics, columns))

@@ -221,7 +221,7 @@ def log_replay_from(spark: SparkSession, base_dir: str) -> DataFrame:
 def seek_page_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One page of at most five records after a seek, with the position after the page."""
     chosen = logsrc.seek(log_table(spark, base_dir), KEYED_TOPIC, PAGE_PARTITION, PAGE_START)
-    return rec.page(logsrc.dedupe_records(logsrc.record_columns(chosen)), PAGE_SIZE)
+    return rec.page(logsrc.record_columns(chosen), PAGE_SIZE)
 
 
 def chunk_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,12 +245,9 @@ def decode_wire_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``wire_records`` holds each (topic, partition, offset) once, so no dedup shuffle is needed.
     """
-    decoded = changelog.decode_wire(read_table(spark, base_dir, "wire_records"))
-    quarantine = new_work_dir(spark, "wire-quarantine")
-    raw = read_table(spark, base_dir, "wire_records")
-    bad = decoded.where("malformed").select("topic", "partition", "offset")
-    raw.join(bad, ["topic", "partition", "offset"], "left_semi").write.parquet(quarantine)
-    return decoded.drop("ts")
+    wire = read_table(spark, base_dir, "wire_records")
+    wire.where(changelog.malformed()).write.parquet(new_work_dir(spark, "wire-quarantine"))
+    return changelog.decode_wire(wire).drop("ts")
 
 
 def counts_from_changelog(spark: SparkSession, base_dir: str) -> DataFrame:

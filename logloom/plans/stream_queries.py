@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logloom import schemas
 from logloom.operators import surveys
@@ -17,7 +18,7 @@ from logloom.plans import log_queries, offset_queries, survey_queries, text_quer
 from logloom.session import new_work_dir
 from logloom.sources.tables import read_path, read_table, stream_table
 from logloom.streaming import jobs, polling
-from logloom.streaming.batches import run_until_done
+from logloom.streaming.batches import pause_after_step, run_until_done
 
 STEP_FILES = 5
 
@@ -86,9 +87,18 @@ def stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def paused_consume_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed topic drained in steps of at most five files, exactly once."""
+    """The keyed topic drained in steps of at most five files, exactly once.
+
+    The job pauses after its first step (the query stops) and resumes from the checkpoint.
+    """
     work = new_work_dir(spark, "paused-consume")
-    run_until_done(lambda: jobs.start_drain(_log_stream(spark, base_dir, STEP_FILES), f"{work}/out", f"{work}/cp"))
+
+    def start(available_now: bool) -> StreamingQuery:
+        return jobs.start_drain(_log_stream(spark, base_dir, STEP_FILES), f"{work}/out", f"{work}/cp",
+                                available_now=available_now)
+
+    pause_after_step(start(available_now=False))
+    run_until_done(lambda: start(available_now=True))
     return spark.read.parquet(f"{work}/out")
 
 

@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jdbc_options(url: str, table: str, id_col: str, after_id: int | None, upper_id: int,
                  num_partitions: int = 8, fetch_size: int = 10_000,
-                 properties: dict[str, str] | None = None) -> dict[str, str]:
-    """Options for a range-partitioned ``jdbc`` read of ``table`` rows with ``id_col > after_id``."""
-    lower = -(1 << 63) if after_id is None else int(after_id)
-    query = f"(SELECT * FROM {table} WHERE {id_col} > {lower}) AS increment"
+                 properties: dict[str, str] | None = None, lower_id: int = 1) -> dict[str, str]:
+    """Options for a range-partitioned ``jdbc`` read of ``table`` rows with ``id_col > after_id``.
+
+    Without ``after_id`` the whole table is read, in stripes from ``lower_id`` (its smallest
+    id) to ``upper_id``; ids outside these bounds are read too, with the outer stripes.
+    """
+    lower = int(lower_id) - 1 if after_id is None else int(after_id)
+    condition = "" if after_id is None else f" WHERE {id_col} > {lower}"
+    query = f"(SELECT * FROM {table}{condition}) AS increment"
     opts = {
         "url": url,
         "dbtable": query,

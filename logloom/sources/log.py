@@ -33,29 +33,6 @@ def dedupe_records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates()
 
 
-def dedupe_wide_records(log: DataFrame, max_copied_keys: int = 1_000_000) -> DataFrame:
-    """Like ``dedupe_records``, for rows carrying wide columns (values) in batch.
-
-    The keys that occur more than once are found with a shuffle of the three key
-    columns only. When that set is proven small it is broadcast: records without copies
-    stay where they are (broadcast anti join) and only the copied rows are shuffled to
-    drop their copies. Otherwise every row goes through the hash dedup.
-    """
-    if log.isStreaming:
-        return dedupe_records(log)
-    from logloom.operators.joins import broadcast_if_small
-
-    copied = (log.select(*LOG_KEY).groupBy(*LOG_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-              .where(F.col("_rows") > 1).select(*LOG_KEY))
-    keys = broadcast_if_small(copied, max_copied_keys)
-    if keys is copied:
-        # Too many copied keys to broadcast: drop copies with one hash dedup instead.
-        return log.dropDuplicates()
-    singles = log.join(keys, LOG_KEY, "left_anti")
-    copies = log.join(keys, LOG_KEY, "left_semi").dropDuplicates()
-    return singles.unionByName(copies)
-
-
 def subscribe(log: DataFrame, topics: Iterable[str]) -> DataFrame:
     """Every partition of the named topics (exact names); unknown names add nothing."""
     return log.where(F.col("topic").isin(list(topics)))

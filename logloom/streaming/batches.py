@@ -92,6 +92,17 @@ def run_until_done(start: Callable[[], StreamingQuery]) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def pause_after_step(query: StreamingQuery) -> None:
+    """Stop a continuously running query once it has finished a micro-batch."""
+    try:
+        while query.isActive and not query.recentProgress:
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 HASH_BLOCKS = 1024
 
 ENDS_OUT = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("end", T.LongType())])

@@ -46,32 +46,33 @@ def _writer(df: DataFrame, checkpoint: str, mode: str, available_now: bool = Tru
 
 CHANGED_COUNTS = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType()),
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
     T.StructField("offset", T.LongType())])
 
 
 def start_word_count(log: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running word count; each batch appends the words whose count changed to the
     changelog topic ``out/log`` with gap-free offsets per partition (the words' hash
-    partition); ``read_changelog`` gives them as UTF-8 keys and 8-byte big-endian values."""
+    partition), as UTF-8 keys and 8-byte big-endian counts."""
     recs = logsrc.dedupe_records(logsrc.subscribe(log, [TEXT_TOPIC]).select("topic", "partition", "offset", "value"))
     counts = explode_tokens(recs, keep=[]).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(F.lit(CHANGELOG_TOPIC).alias("topic"),
                                routing.hash_partition(F.col("word"), 2).alias("partition"),
-                               "word", "cnt")
-        append_with_offsets(changed, out, batch_id, ["word"])
+                               codecs.encode_utf8(F.col("word")).alias("key"),
+                               codecs.encode_long(F.col("cnt")).alias("value")).persist()
+        try:  # numbering reads the batch twice; counting it again would touch the state twice
+            append_with_offsets(changed, out, batch_id, ["key"])
+        finally:
+            changed.unpersist()
 
     return _writer(counts, checkpoint, "update", available_now).foreachBatch(emit).start()
 
 
 def read_changelog(spark: SparkSession, out: str) -> DataFrame:
     """The changelog topic as wire records: UTF-8 word keys, 8-byte big-endian counts."""
-    emitted = read_batches(spark, f"{out}/log", CHANGED_COUNTS)
-    return emitted.select("topic", "partition", "offset",
-                          codecs.encode_utf8(F.col("word")).alias("key"),
-                          codecs.encode_long(F.col("cnt")).alias("value"))
+    return read_batches(spark, f"{out}/log", CHANGED_COUNTS).select("topic", "partition", "offset", "key", "value")
 
 
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
@@ -369,9 +370,9 @@ def start_survey_tally(responses: DataFrame, options: DataFrame, out: str, check
     """Vote counts kept current as responses arrive; each batch writes the counts that changed.
 
     Resubmitted responses are dropped by response id in state, even across batches; the
-    static option list is broadcast into a stream-static join.
+    option list is the static side of a stream-static join.
     """
-    opts = F.broadcast(options.select(*surveys.OPTION_KEY).distinct())
+    opts = options.select(*surveys.OPTION_KEY).distinct()
     fresh = responses.dropDuplicates(["response_id"])
     answers = fresh.select("response_id", "template_id", F.explode(F.array_distinct("answers")).alias("a")) \
         .select("response_id", "template_id", F.col("a.question_id").alias("question_id"),

@@ -28,7 +28,7 @@ def test_jdbc_options_read_above_last_id_in_stripes():
     assert "id > 41" in opts["dbtable"]
     assert (opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("42", "1001", "4")
     first = jdbc.jdbc_options("jdbc:mysql://db/app", "users", "id", None, 10)
-    assert int(first["lowerBound"]) < 0
+    assert "WHERE" not in first["dbtable"] and (first["lowerBound"], first["upperBound"]) == ("1", "11")
 
 
 def test_kafka_frame_encodes_changelog(spark):

@@ -49,18 +49,3 @@ def test_chunks_are_full_except_last(spark, odd):
     last = chunks.groupBy("topic", "partition").agg(F.max("chunk").alias("last"))
     inner = chunks.join(last, ["topic", "partition"]).where("chunk < last")
     assert inner.where("count != 5").count() == 0
-
-
-def test_wide_dedup_paths_agree(spark, odd):
-    from logloom.sources import log as logsrc
-    from logloom.sources.tables import read_table
-    log = read_table(spark, odd, "log_records")
-    want = rows_of(log.distinct())
-    assert rows_of(logsrc.dedupe_wide_records(log)) == want
-    assert rows_of(logsrc.dedupe_wide_records(log, max_copied_keys=0)) == want
-
-
-def test_records_take_the_wide_path_on_large_inputs(spark, odd, monkeypatch):
-    from logloom.plans import common
-    monkeypatch.setattr(common, "WIDE_DEDUP_MIN_BYTES", 0)
-    assert_same(common.records(spark, odd), odd, lq.DISTINCT_RECORDS_SQL)

@@ -42,7 +42,8 @@ def test_word_count_reads_only_needed_columns_and_runs_no_python(spark, sf001, c
         assert python_node not in plan
 
 
-def test_resume_broadcasts_positions(spark, sf001, capsys):
+def test_resume_drops_read_records_before_the_dedup_shuffle(spark, sf001, capsys):
     plan = _plan(offset_queries.log_resume(spark, sf001), capsys)
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # plans print the last step first
+    assert plan.index("HashAggregate") < plan.index("Exchange") < plan.index("BroadcastHashJoin")

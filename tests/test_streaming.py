@@ -59,7 +59,8 @@ def _log_chunks(odd, n=4, reverse=False):
 def test_word_count_job_restart(spark, odd):
     st = _two_phase(spark, _log_chunks(odd), schemas.LOG, jobs.start_word_count)
     assert rows_of(jobs.read_word_count(spark, st.out)) == rows_of(text_queries.word_count(spark, odd))
-    wire = jobs.read_changelog(spark, st.out)
+    wire = spark.read.parquet(f"{st.out}/log").drop("batch")
+    assert dict(wire.dtypes)["key"] == dict(wire.dtypes)["value"] == "binary"
     spans = wire.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"),
                                           F.count("*").alias("n"))
     assert spans.where("lo != 0 OR hi != n - 1").count() == 0
