@@ -67,13 +67,15 @@ def _hashes(texts: list[str]) -> list[np.ndarray]:
 def _split_answer(text: str) -> tuple[str, str]:
     """The question, and the answer: the last sentences with ``ANSWER_WORDS`` words together.
 
-    A text whose sentences are all needed for that is all question.
+    A text whose sentences are all needed for that, or that leaves too short a question, is
+    all question.
     """
     sentences = re.split(r"(?<=[.?!])\s+", text.strip())
     for i in range(len(sentences) - 1, 0, -1):
         answer = " ".join(sentences[i:])
         if len(answer.split()) >= ANSWER_WORDS:
-            return " ".join(sentences[:i]), answer
+            question = " ".join(sentences[:i])
+            return (question, answer) if len(question.split()) >= MIN_ITEM_WORDS else (text, "")
     return text, ""
 
 

@@ -59,6 +59,14 @@ def test_leaks_are_found_in_any_place_and_clean_texts_are_not(spark):
     assert leaks == {0: [3], 1: [4], 2: [0, 92], 3: [], 4: [], 5: [93], 10: [], 11: [], 12: [], 13: []}
 
 
+def test_item_with_a_short_first_sentence_is_found_behind_other_text(spark):
+    rng = random.Random(6)
+    item = "Short one. " + prose(rng, [f"c{i}" for i in range(300)], 30) + "."
+    found = contamination.find_leaks(spark.createDataFrame([(1, "before it,-" + item + "and after")], "doc_id long, text string"),
+                                     spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [x.item_id for x in found.first().leaks] == [7]
+
+
 def test_many_items_are_searched_in_slices(spark, monkeypatch):
     rng = random.Random(4)
     items = [(i, prose(rng, [f"c{i}" for i in range(500)], 30)) for i in range(20)]
