@@ -7,10 +7,11 @@ import os
 import pytest
 
 import corpus_pipeline
+from logloom.llm.queries import tokenizer_file
 from logloom.llm.tables import stored
 
 
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+@pytest.mark.skipif(not os.path.exists(tokenizer_file()), reason="no tokenizer files here")
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_stages_keep_columns_and_clean_documents(spark, tables):
     base = os.path.join(os.environ["TEST_DATA_DIR"], tables)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from logloom.llm import contamination, language_spans, subword_samples
+from logloom.llm.queries import tokenizer_file
 from logloom.llm.words import mix
 
 ENGLISH = "the weather was fine and the children were playing in the garden with their friends".split()
@@ -78,9 +79,9 @@ def test_many_items_are_searched_in_slices(spark, monkeypatch):
 
 @pytest.fixture(scope="module")
 def model_file() -> str:
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    if not os.path.exists(tokenizer_file()):
+        pytest.skip("no tokenizer files here")
+    return tokenizer_file()
 
 
 def test_segmentations_decode_to_the_text_and_differ(spark, model_file):
