@@ -9,10 +9,12 @@ once however large it is. The join then works on signatures of ``COORDINATES`` v
 * two documents that agree on at least ``MATCHES`` coordinates must share one of the
   ``COORDINATES - MATCHES + 1`` rarest keys of either, so only those are posted (the
   prefix) and the frequent rest is skipped;
-* a short posting list is merged pair by pair. In a long list every member is paired with
-  the list's most typical members (those that hold most of its frequent keys): two
-  documents that share nothing but what a typical member also holds are at most as close
-  to each other as to it, and two that share more meet in a rarer list;
+* a short posting list is merged pair by pair. In a long list every member is first paired
+  with the list's most typical members only (those that hold most of its frequent keys),
+  which connects most of a large group by few pairs;
+* what these links leave apart in a long list is then compared in full: every member outside
+  the list's largest group meets all members of other groups. Pairs inside a group are never
+  formed, and no link between groups is lost;
 * pairs that agree on too few coordinates are dropped inside the join, and every remaining
   pair is confirmed on both full sets.
 """
@@ -38,6 +40,8 @@ COORDINATES, MATCHES = 64, 40
 #: Members up to which a posting list is merged pair by pair, and typical members that a
 #: longer list is compared with.
 SHORT_LIST, TYPICAL_MEMBERS = 12, 3
+#: Members outside a long list's largest group that one join key compares with the others.
+DEALT_MEMBERS = 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
@@ -124,8 +128,11 @@ def _colliding(left: DataFrame, right: DataFrame, condition: Column) -> DataFram
         .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)``, a < b, that may reach ``percent``. ``sets`` has one row per distinct set."""
+def posting_lists(sets: DataFrame) -> DataFrame:
+    """The prefix of every signature: rows ``(key, n, a)``, where ``n`` documents hold the key.
+
+    ``sets`` has one row per distinct set; ``a`` is what a comparison needs of it.
+    """
     keys = sets.select("doc_id", F.explode("keys").alias("key"))
     counts = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     shared = keys.join(counts, "key").groupBy("doc_id").agg(
@@ -133,18 +140,67 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     # keys that no other document holds are the rarest, so they use up the prefix first
     room = F.size("shared") - (MATCHES - 1)
     sketch = F.struct("typical", "doc_id", "n_shingles", "s0", "s1", "s2", "s3")
-    postings = stored(
-        shared.filter(room > 0).join(sets.select("doc_id", "n_shingles", "s0", "s1", "s2", "s3"), "doc_id")
-        .select(sketch.alias("a"), F.explode(F.slice("shared", F.lit(1), room)).alias("post"))
-        .select("post.key", "post.n", "a"), "postings")
-    alike = (_agreement("a", "b") >= MATCHES) & (
+    return shared.filter(room > 0).join(sets.select("doc_id", "n_shingles", "s0", "s1", "s2", "s3"), "doc_id") \
+        .select(sketch.alias("a"), F.explode(F.slice("shared", F.lit(1), room)).alias("post")) \
+        .select("post.key", "post.n", "a")
+
+
+def _alike(percent: int) -> Column:
+    """Whether ``a`` and ``b`` may reach ``percent``, by their sketches and sizes."""
+    return (_agreement("a", "b") >= MATCHES) & (
         100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
+
+
+def first_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)``, a < b, of short lists, and of long lists' members with typical ones."""
     short = postings.filter(F.col("n") <= SHORT_LIST).select("key", "a")
     long = postings.filter(F.col("n") > SHORT_LIST).select("key", "a")
     typical = long.groupBy("key", F.pmod(F.xxhash64("a.doc_id"), F.lit(TYPICAL_MEMBERS)).alias("part")) \
         .agg(F.max("a").alias("b")).select("key", "b")
-    return _colliding(short, short.withColumnRenamed("a", "b"), (F.col("a.doc_id") < F.col("b.doc_id")) & alike) \
-        .union(_colliding(long, typical, (F.col("a.doc_id") != F.col("b.doc_id")) & alike)).distinct()
+    return _colliding(short, short.withColumnRenamed("a", "b"), (F.col("a.doc_id") < F.col("b.doc_id")) & _alike(percent)) \
+        .union(_colliding(long, typical, (F.col("a.doc_id") != F.col("b.doc_id")) & _alike(percent))).distinct()
+
+
+def remaining_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)``, a < b, of long lists' members that ``groups`` (node, component) leave apart."""
+    members = postings.filter(F.col("n") > SHORT_LIST).select("key", "a", F.col("a.doc_id").alias("node")) \
+        .join(groups, "node", "left").select("key", "a", F.coalesce("component", "node").alias("group"))
+    lists = members.groupBy("key", "group").agg(F.count("*").alias("n")) \
+        .groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"),
+                            (F.sum("n") - F.max("n")).alias("outside")) \
+        .filter("outside > 0") \
+        .select("key", "largest", F.ceil(F.col("outside") / DEALT_MEMBERS).cast("int").alias("parts"))
+    members = stored(members.join(lists, "key"), "long-lists")
+    outside = members.filter("group <> largest").select(
+        F.xxhash64("key", F.pmod(F.xxhash64("a.doc_id"), F.col("parts")).cast("int")).alias("key"), "a", "group")
+    everyone = members.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                              F.col("a").alias("b"), F.col("group").alias("other_group")) \
+        .select(F.xxhash64("key", "part").alias("key"), "b", "other_group")
+    return _colliding(outside, everyone, (F.col("group") != F.col("other_group")) & _alike(percent)).distinct()
+
+
+def confirmed(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose full sets reach ``percent``."""
+    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired")
+    shingles = stored(documents.join(small_side(wanted), "doc_id")
+                      .mapInArrow(_set_batches, "doc_id long, shingles array<long>"), "shingles")
+    common = F.size(F.array_intersect("in_a", "in_b"))
+    return pairs.join(shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a") \
+        .join(shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b")), "b") \
+        .filter(100 * common >= percent * (F.size("in_a") + F.size("in_b") - common)).select("a", "b")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after more ``links`` between nodes, known to ``groups`` or not."""
+    links = stored(links, "links")
+    nodes = groups.select("node", "component").union(
+        links.select("a", "a").union(links.select("b", "b")).join(groups.select(F.col("node").alias("a")), "a", "left_anti")
+        .distinct())
+    of_a, of_b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
+    between = links.join(of_a, "a", "left").join(of_b, "b", "left") \
+        .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+    onward = connected_components(between).select(F.col("node").alias("component"), F.col("component").alias("onward"))
+    return nodes.join(onward, "component", "left").select("node", F.coalesce("onward", "component").alias("component"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -167,15 +223,13 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     sets = stored(signed.filter("n_shingles > 0").groupBy(*same)
                   .agg(F.min_by(F.struct("doc_id", "keys", "s0", "s1", "s2", "s3"), "doc_id").alias("first"))
                   .select(*same, "first.*"), "distinct-sets")
-    pairs = stored(candidate_pairs(sets, percent), "pairs")
-    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired")
-    shingles = stored(documents.join(small_side(wanted), "doc_id")
-                      .mapInArrow(_set_batches, "doc_id long, shingles array<long>"), "shingles")
-    common = F.size(F.array_intersect("in_a", "in_b"))
-    links = pairs.join(shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a") \
-        .join(shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b")), "b") \
-        .filter(100 * common >= percent * (F.size("in_a") + F.size("in_b") - common)).select("a", "b")
-    groups = connected_components(links).withColumnRenamed("node", "first_id")
+    postings = stored(posting_lists(sets), "postings")
+    pairs = stored(first_pairs(postings, percent), "pairs")
+    groups = stored(connected_components(confirmed(documents, pairs, percent)), "groups")
+    pairs = stored(remaining_pairs(postings, groups, percent), "pairs")
+    if not pairs.isEmpty():
+        groups = _merged(groups, confirmed(documents, pairs, percent))
+    groups = groups.withColumnRenamed("node", "first_id")
     firsts = sets.select(*same, F.col("doc_id").alias("first_id")).join(groups, "first_id", "left") \
         .select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return signed.select("doc_id", *same).join(firsts, same, "left") \

@@ -118,3 +118,18 @@ def test_empty_tables_give_empty_results(spark):
     assert docs.near_duplicates(documents).count() == 0
     assert lines.drop_repeated_lines(documents).count() == 0
     assert vectors.embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_members_of_a_large_family_meet_without_a_typical_member(spark):
+    rng = random.Random(8)
+    texts = {}
+    for i in range(150):  # made up: one text with some of fifteen words exchanged
+        words = [f"w{k}" for k in range(200)]
+        for place in range(10, 190, 12):
+            words[place] += rng.choice(["", "x"])
+        texts[i] = " ".join(words)
+    sets = {i: shingles(t) for i, t in texts.items()}
+    linked = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    found = docs.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == groups(sets, linked)
+    assert 1 < len(set(groups(sets, linked).values())) < len(texts)
