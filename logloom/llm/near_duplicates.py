@@ -15,8 +15,8 @@ once however large it is. The join then works on signatures of ``COORDINATES`` v
 * what these links leave apart in a long list is then compared in full: every member outside
   the list's largest group meets all members of other groups. Pairs inside a group are never
   formed, and no link between groups is lost;
-* pairs that agree on too few coordinates are dropped inside the join, and every remaining
-  pair is confirmed on both full sets.
+* pairs that agree on too few coordinates are dropped inside the join, and every other pair
+  is confirmed on both full sets.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ COORDINATES, MATCHES = 64, 40
 #: longer list is compared with.
 SHORT_LIST, TYPICAL_MEMBERS = 12, 3
 #: Members outside a long list's largest group that one join key compares with the others.
-DEALT_MEMBERS = 1024
+DEALT_MEMBERS = 256
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
@@ -161,33 +161,51 @@ def first_pairs(postings: DataFrame, percent: int) -> DataFrame:
         .union(_colliding(long, typical, (F.col("a.doc_id") != F.col("b.doc_id")) & _alike(percent))).distinct()
 
 
-def remaining_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)``, a < b, of long lists' members that ``groups`` (node, component) leave apart."""
-    members = postings.filter(F.col("n") > SHORT_LIST).select("key", "a", F.col("a.doc_id").alias("node")) \
-        .join(groups, "node", "left").select("key", "a", F.coalesce("component", "node").alias("group"))
-    lists = members.groupBy("key", "group").agg(F.count("*").alias("n")) \
-        .groupBy("key").agg(F.max_by("group", F.struct("n", "group")).alias("largest"),
-                            (F.sum("n") - F.max("n")).alias("outside")) \
+def _shingles(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full sets of the documents in ``ids``; texts are read in place, not moved."""
+    return stored(documents.join(small_side(stored(ids.distinct(), "paired")), "doc_id")
+                  .mapInArrow(_set_batches, "doc_id long, shingles array<long>"), "shingles")
+
+
+def _close(left: str, right: str, percent: int) -> Column:
+    """Whether two full sets reach ``percent``: shared / (sizes - shared), with the shared part counted once."""
+    return (100 + percent) * F.size(F.array_intersect(left, right)) >= percent * (F.size(left) + F.size(right))
+
+
+def remaining_links(documents: DataFrame, postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between members of long lists that ``groups`` (node, component) leaves apart.
+
+    Full sets travel with the lists, so the join itself confirms and returns nothing but links.
+    Two members are compared under the rarest key they share, and not again under the others.
+    """
+    members = postings.filter(F.col("n") > SHORT_LIST).select("key", "n", "a", F.col("a.doc_id").alias("node")) \
+        .join(groups, "node", "left").select("key", "n", "a", F.coalesce("component", "node").alias("group"))
+    lists = members.groupBy("key", "group").agg(F.count("*").alias("size")) \
+        .groupBy("key").agg(F.max_by("group", F.struct("size", "group")).alias("largest"),
+                            (F.sum("size") - F.max("size")).alias("outside")) \
         .filter("outside > 0") \
         .select("key", "largest", F.ceil(F.col("outside") / DEALT_MEMBERS).cast("int").alias("parts"))
-    members = stored(members.join(lists, "key"), "long-lists")
+    members = stored(members.join(lists, "key").withColumn("doc_id", F.col("a.doc_id")), "long-lists")
+    posted = postings.groupBy(F.col("a.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("n", "key")).alias("posted"))
+    rarer = F.filter("posted", lambda x: (x["n"] < F.col("n")) | ((x["n"] == F.col("n")) & (x["key"] < F.col("key"))))
+    members = members.join(_shingles(documents, members.select("doc_id")), "doc_id").join(posted, "doc_id") \
+        .withColumn("rarer", F.transform(rarer, lambda x: x["key"]))
     outside = members.filter("group <> largest").select(
-        F.xxhash64("key", F.pmod(F.xxhash64("a.doc_id"), F.col("parts")).cast("int")).alias("key"), "a", "group")
-    everyone = members.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-                              F.col("a").alias("b"), F.col("group").alias("other_group")) \
-        .select(F.xxhash64("key", "part").alias("key"), "b", "other_group")
-    return _colliding(outside, everyone, (F.col("group") != F.col("other_group")) & _alike(percent)).distinct()
+        F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).alias("key"), "a", "group",
+        F.col("shingles").alias("in_a"), F.col("rarer").alias("rarer_a"))
+    everyone = members.select("a", "group", "shingles", "rarer", "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")) \
+        .select(F.xxhash64("key", "part").alias("key"), F.col("a").alias("b"), F.col("group").alias("other_group"),
+                F.col("shingles").alias("in_b"), F.col("rarer").alias("rarer_b"))
+    fresh = (F.col("group") != F.col("other_group")) & _alike(percent) & ~F.arrays_overlap("rarer_a", "rarer_b")
+    return _colliding(outside, everyone, fresh & _close("in_a", "in_b", percent)).distinct()
 
 
 def confirmed(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` whose full sets reach ``percent``."""
-    wanted = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired")
-    shingles = stored(documents.join(small_side(wanted), "doc_id")
-                      .mapInArrow(_set_batches, "doc_id long, shingles array<long>"), "shingles")
-    common = F.size(F.array_intersect("in_a", "in_b"))
+    shingles = _shingles(documents, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
     return pairs.join(shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("in_a")), "a") \
         .join(shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("in_b")), "b") \
-        .filter(100 * common >= percent * (F.size("in_a") + F.size("in_b") - common)).select("a", "b")
+        .filter(_close("in_a", "in_b", percent)).select("a", "b")
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -226,9 +244,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     postings = stored(posting_lists(sets), "postings")
     pairs = stored(first_pairs(postings, percent), "pairs")
     groups = stored(connected_components(confirmed(documents, pairs, percent)), "groups")
-    pairs = stored(remaining_pairs(postings, groups, percent), "pairs")
-    if not pairs.isEmpty():
-        groups = _merged(groups, confirmed(documents, pairs, percent))
+    groups = _merged(groups, remaining_links(documents, postings, groups, percent))
     groups = groups.withColumnRenamed("node", "first_id")
     firsts = sets.select(*same, F.col("doc_id").alias("first_id")).join(groups, "first_id", "left") \
         .select(*same, F.coalesce("component", "first_id").alias("component_id"))
