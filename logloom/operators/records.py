@@ -68,6 +68,22 @@ def offset_gaps(log: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
                         (F.col("_next") - F.col("_prev") - 1).alias("missing"))
 
 
+def with_previous(rows: DataFrame, columns: Sequence[str] = (), block: int = OFFSET_BLOCK) -> DataFrame:
+    """``rows`` (one per topic, partition and offset) with ``previous``: the offset and
+    ``columns`` of the partition's row just before, null for the first.
+
+    Rows find their predecessor inside their offset block; a block's first row takes the
+    last row of the block before from a small table, so no task sees a whole partition.
+    """
+    part = ["topic", "partition"]
+    tagged = rows.withColumn("_blk", offset_block(F.col("offset"), block)).withColumn("_row", F.struct("offset", *columns))
+    carried = (tagged.groupBy(*part, "_blk").agg(F.max("_row").alias("_last"))
+               .withColumn("_carried", F.lag("_last").over(Window.partitionBy(*part).orderBy("_blk"))).drop("_last"))
+    inside = F.lag("_row").over(Window.partitionBy(*part, "_blk").orderBy("offset"))
+    return (tagged.withColumn("_inside", inside).join(carried, [*part, "_blk"])
+            .select(*rows.columns, F.coalesce("_inside", "_carried").alias("previous")))
+
+
 def late_records(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Records whose producer time is earlier than that of some earlier offset in their partition.
 

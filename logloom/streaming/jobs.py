@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from logloom import schemas
 from logloom.functions import codecs, formatting, routing
 from logloom.functions.text import explode_tokens
-from logloom.operators import changelog, surveys, users
+from logloom.operators import changelog, records, surveys, users
 from logloom.operators.numbering import offset_block
 from logloom.session import ship_package
 from logloom.sources import log as logsrc
@@ -255,16 +255,6 @@ def read_appended(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/log", APPENDED_OUT).drop("batch")
 
 
-def _previous_offsets(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    part = pd.concat(list(batches), ignore_index=True).sort_values("offset", kind="stable")
-    prev = part["offset"].shift(1).astype("Int64")
-    if len(part):
-        prev.iloc[0] = state.get[0] if state.exists else pd.NA
-        state.update((int(part["offset"].iloc[-1]),))
-    yield pd.DataFrame({"topic": part["topic"].values, "partition": part["partition"].values,
-                        "offset": part["offset"].values, "previous_offset": prev.values})
-
-
 HANDLED_OUT = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("previous_offset", T.LongType())])
@@ -272,27 +262,35 @@ HANDLED_OUT = T.StructType([
 
 def start_ordered_handler(log: DataFrame, out: str, checkpoint: str, group_id: str = "ordered-handler",
                           available_now: bool = True) -> StreamingQuery:
-    """Order-dependent handler per log partition; state carries each partition's last offset.
+    """Order-dependent handler: every record of a partition with the offset just before it.
 
-    Each batch writes the handled records, then the partitions' new positions.
+    Records may arrive in any order. A batch writes its own records and, corrected, the
+    stored ones that now follow one of them; :func:`read_handled` keeps each record's
+    largest predecessor. The partitions' positions are written last and never move back.
     """
-    ship_package(log.sparkSession)
     recs = logsrc.dedupe_records(logsrc.subscribe(log, [KEYED_TOPIC]).select("topic", "partition", "offset"))
-    handled = recs.groupBy("topic", "partition").applyInPandasWithState(
-        _previous_offsets, "topic string, partition int, offset long, previous_offset long",
-        "last long", "append", GroupStateTimeout.NoTimeout)
+    part = ["topic", "partition"]
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch, f"{out}/handled", batch_id)
-            positions = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-            write_batch(positions.select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset"),
+            # of the stored records, those after the batch's first one matter, and the last one before it
+            stored = (read_batches(batch.sparkSession, f"{out}/handled", HANDLED_OUT, before=batch_id)
+                      .join(batch.groupBy(*part).agg(F.min("offset").alias("_first")), part))
+            after = stored.where(F.col("offset") > F.col("_first")).select(*part, "offset").distinct()
+            before = stored.where(F.col("offset") < F.col("_first")).groupBy(*part).agg(F.max("offset").alias("offset"))
+            rows = (batch.withColumn("fresh", F.lit(True))
+                    .unionByName(after.unionByName(before).withColumn("fresh", F.lit(False))))
+            handled = (records.with_previous(rows, ["fresh"]).where(F.col("fresh") | F.col("previous.fresh"))
+                       .select(*part, "offset", F.col("previous.offset").alias("previous_offset")))
+            write_batch(handled, f"{out}/handled", batch_id)
+            positions = rows.groupBy(*part).agg((F.max("offset") + 1).alias("next_offset"))
+            write_batch(positions.select(F.lit(group_id).alias("group_id"), *part, "next_offset"),
                         f"{out}/positions", batch_id)
         finally:
             batch.unpersist()
 
-    return _writer(handled, checkpoint, "append", available_now).foreachBatch(emit).start()
+    return _writer(recs, checkpoint, "append", available_now).foreachBatch(emit).start()
 
 
 def start_consumer(log: DataFrame, handler, out: str, checkpoint: str, group_id: str,
@@ -325,7 +323,9 @@ def read_positions(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_handled(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/handled", HANDLED_OUT).drop("batch")
+    """Handled records with their final predecessors, whatever the order of arrival."""
+    return (read_batches(spark, f"{out}/handled", HANDLED_OUT).groupBy("topic", "partition", "offset")
+            .agg(F.max("previous_offset").alias("previous_offset")))
 
 
 # ---------------------------------------------------------------- users and surveys

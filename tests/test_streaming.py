@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, rows_of
@@ -127,8 +128,10 @@ def test_log_append_offsets(spark, odd):
     assert out.withColumn("p", F.lag("offset").over(w)).where("p >= offset").count() == 0
 
 
-def test_ordered_handler_restart(spark, odd):
-    st = _two_phase(spark, _log_chunks(odd), schemas.LOG, jobs.start_ordered_handler)
+@pytest.mark.parametrize("reverse", [False, True])
+def test_ordered_handler_restart_in_any_file_order(spark, odd, reverse):
+    chunks = _split(f"{odd}/log_records.parquet", ["partition", "offset"], 4, reverse=reverse)
+    st = _two_phase(spark, chunks, schemas.LOG, jobs.start_ordered_handler)
     assert_same(jobs.read_handled(spark, st.out), odd, sq.STREAM_ORDERED_HANDLER_SQL)
     positions = spark.read.parquet(f"{st.out}/positions").groupBy("partition").agg(F.max("next_offset"))
     assert positions.count() == 2
