@@ -62,6 +62,16 @@ def test_rules_and_learned_templates_judge_urls(spark):
         6: ("", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow"), 9: ("x.example.com", "/dee/", None, "allow")}
 
 
+def test_blocked_pages_do_not_condemn_other_rare_sections(spark):
+    sections = {"de": 4, "fr": 4, "it": 1, "blog": 200}
+    urls = [f"http://a.example.com/{s}/{i}" for s, n in sections.items() for i in range(n)]
+    urls += ["http://b.example.com/de/"] * 3 + ["http://b.example.com/fr/"]
+    frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: (r.template, r.verdict) for r in url_templates.judge_urls(frame, URL_RULES).collect()}
+    assert {urls[i] for i, (_, verdict) in found.items() if verdict == "block"} == {u for u in urls if "/de/" in u}
+    assert found[0][0] == "/de/*" and found[4][0] == "/*/*"
+
+
 def test_templates_take_the_labels_of_their_urls(spark):
     rows = [(i, f"http://h/{'tag' if i % 2 else 'story'}/{i}", None if i % 5 == 0 else bool(i % 2)) for i in range(100)]
     frame = spark.createDataFrame(rows, "page_id long, url string, spam boolean")
