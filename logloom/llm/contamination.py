@@ -6,6 +6,9 @@ own text would. Scores are bounded first: a passage whose words cannot reach any
 each word's highest weight is passed over, then the blocks of items that it cannot reach, and
 only what is left is scored. Items found this way are verified on the whole document: both
 the item's question and its answer (its end) must overlap with it.
+
+Scripts that put no spaces between words are read as pairs of neighbouring characters, each
+pair a word. Items with too few words for BM25 are looked for as exact phrases.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from logloom.llm.near_duplicates import shingle_set
@@ -31,7 +35,7 @@ MIN_SCORE = 0.4
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.5, 0.5
 #: Words that make an answer; shorter last sentences take the ones before along.
 ANSWER_WORDS = 5
-#: Items with fewer words occur by chance and are not looked for.
+#: Items with fewer words are looked for as exact phrases; fewer words make no question of their own.
 MIN_ITEM_WORDS = 8
 #: Items that one index holds; more are searched for one index after another.
 INDEX_ITEMS = 20_000
@@ -39,6 +43,12 @@ INDEX_ITEMS = 20_000
 BLOCK_PARTS = 32
 #: BM25's term saturation and length normalisation.
 K1, B = 1.2, 0.75
+#: Characters of scripts without spaces between words: Thai, Lao, Myanmar, Khmer, Kana and Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff" \
+           "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+
+_UNSPACED_RUN = re.compile(f"[{UNSPACED}]+")
+_PHRASE_WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]")
 
 
 class Index(NamedTuple):
@@ -54,6 +64,35 @@ class Index(NamedTuple):
     ids: list[int]
     questions: list[np.ndarray]
     answers: list[np.ndarray]
+    phrases: dict[tuple[str, ...], list[int]]  #: short items by their words
+    lengths: dict[str, list[int]]  #: numbers of words of the phrases that begin with a word
+
+
+def _spaced(text: str) -> str:
+    """``text`` with runs of unspaced script as overlapping pairs of characters."""
+    return _UNSPACED_RUN.sub(lambda m: f" {' '.join(map(''.join, zip(m[0], m[0][1:]))) or m[0]} ", text)
+
+
+def _spaced_column(texts: pa.Array) -> pa.Array:
+    unspaced = pc.match_substring_regex(texts, f"[{UNSPACED}]")
+    if not pc.any(unspaced).as_py():
+        return texts
+    return pa.array([_spaced(t) if u else t for t, u in zip(texts.to_pylist(), unspaced.to_pylist())], texts.type)
+
+
+def _phrase(text: str) -> tuple[str, ...]:
+    """The words and signs of a short item, without signs around them if it has words."""
+    words = _PHRASE_WORD.findall(text.lower())
+    spoken = [i for i, w in enumerate(words) if w[0].isalnum() or _UNSPACED_RUN.match(w)]
+    return tuple(words[spoken[0]:spoken[-1] + 1] if spoken else words)
+
+
+def _phrases_in(index: Index, text: str) -> list[dict]:
+    """Short items whose words stand in ``text`` one after another."""
+    words = _PHRASE_WORD.findall(text.lower())
+    found = {item for i, word in enumerate(words) if word in index.lengths for n in index.lengths[word]
+             for item in index.phrases.get(tuple(words[i:i + n]), ())}
+    return [{"item_id": i, "score": 1.0, "question_overlap": 1.0, "answer_overlap": 1.0} for i in sorted(found)]
 
 
 def _hashes(texts: list[str]) -> list[np.ndarray]:
@@ -70,7 +109,7 @@ def _split_answer(text: str) -> tuple[str, str]:
     A text whose sentences are all needed for that, or that leaves too short a question, is
     all question.
     """
-    sentences = re.split(r"(?<=[.?!])\s+", text.strip())
+    sentences = re.split(r"(?<=[.?!。？！])\s+", text.strip())
     for i in range(len(sentences) - 1, 0, -1):
         answer = " ".join(sentences[i:])
         if len(answer.split()) >= ANSWER_WORDS:
@@ -80,9 +119,17 @@ def _split_answer(text: str) -> tuple[str, str]:
 
 
 def build_index(items: list[tuple[int, str]]) -> Index:
-    """An index of ``(item_id, text)`` rows; null and short texts are left out."""
-    words = _hashes([text or "" for _, text in items])
+    """An index of ``(item_id, text)`` rows; null and blank texts are left out."""
+    whole = [text or "" for _, text in items]
+    items = [(i, _spaced(text or "")) for i, text in items]
+    words = _hashes([text for _, text in items])
     chosen = [i for i, w in enumerate(words) if len(w) >= MIN_ITEM_WORDS]
+    phrases: dict[tuple[str, ...], list[int]] = {}
+    phrase_lengths: dict[str, set[int]] = {}
+    for (item, _), text, held in zip(items, whole, words):
+        if len(held) < MIN_ITEM_WORDS and (phrase := _phrase(text)):
+            phrases.setdefault(phrase, []).append(item)
+            phrase_lengths.setdefault(phrase[0], set()).add(len(phrase))
     parts, item_of_part = [], []
     for n, i in enumerate(chosen):
         pieces = np.array_split(words[i], -(-len(words[i]) // PASSAGE_STEP))
@@ -110,7 +157,7 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     return Index(terms, highest, begins, part, weights, np.searchsorted(block_term, np.arange(len(terms) + 1)), blocks,
                  block_weights, np.array(item_of_part, int), [items[i][0] for i in chosen],
                  [shingle_set(w) for w in _hashes([q for q, _ in halves])],
-                 [np.unique(w) for w in _hashes([a for _, a in halves])])
+                 [np.unique(w) for w in _hashes([a for _, a in halves])], phrases, {w: sorted(n) for w, n in phrase_lengths.items()})
 
 
 def _gather(begins: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -167,7 +214,8 @@ def _search(documents: DataFrame, index: Index) -> DataFrame:
         known = np.zeros(1 << bits, bool)
         known[(index.terms >> np.uint64(64 - bits)).astype(np.int64)] = True
         for part in parts:
-            texts, found = part.column(1).fill_null(""), []
+            whole, found = part.column(1).fill_null(""), []
+            texts = _spaced_column(whole)
             for start, stop in text_passes(texts):
                 words, begins = word_hashes(texts, start, stop)
                 term = np.full(len(words), len(index.terms))
@@ -177,6 +225,8 @@ def _search(documents: DataFrame, index: Index) -> DataFrame:
                 term[maybe[hit]] = place[hit]
                 sums = np.concatenate([[0.0], np.cumsum(index.highest[term])])
                 found += [_leaks(index, words[a:b], term[a:b], sums[a:b + 1]) for a, b in zip(begins[:-1], begins[1:])]
+            if index.phrases:
+                found = [x + _phrases_in(index, text) for x, text in zip(found, whole.to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, _FOUND)], names=["doc_id", "leaks"])
 
     return documents.select("doc_id", "text").mapInArrow(
@@ -191,8 +241,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored. Returns one row per document: ``doc_id`` and ``leaks``, an array of
     ``(item_id, score, question_overlap, answer_overlap)`` that is empty for a clean document
     and for a null or empty text. ``score`` is the best passage's share of the item's own
-    score. Of repeated items each is reported; items that are null or shorter than
-    ``MIN_ITEM_WORDS`` words are not looked for. A benchmark of more than ``INDEX_ITEMS`` items
+    score. Of repeated items each is reported. Items shorter than ``MIN_ITEM_WORDS`` words are
+    found as exact phrases, whatever their case and spacing; null and blank ones are not
+    looked for. A benchmark of more than ``INDEX_ITEMS`` items
     is searched for in slices, one pass over the documents each; document ids must then be unique.
     """
     ship_package(documents.sparkSession)

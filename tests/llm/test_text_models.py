@@ -68,6 +68,16 @@ def test_item_with_a_short_first_sentence_is_found_behind_other_text(spark):
     assert [x.item_id for x in found.first().leaks] == [7]
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    items = [(1, "Capital of Peru? Lima."), (2, "水の化学式は何ですか？答えはエイチツーオーです。"), (3, "ประเทศไทยมีเมืองหลวงชื่ออะไร กรุงเทพมหานคร"),
+             (4, "法国的首都？巴黎"), (5, " "), (6, None), (7, "2 + 2?")]  # made up for the test
+    rows = [(1, "He asked: capital  of\nPERU? Lima, they said"), (2, f"昨日の話。{items[1][1]}と言った"), (3, f"ถาม{items[2][1]}ครับ"), (4, f"问题：{items[3][1]}。"),
+            (5, "Capital of Peru and Lima; 巴黎是法国的首都。水は飲み物です"), (6, None), (7, "so 2+2 it is")]
+    found = contamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {1: [1], 2: [2], 3: [3], 4: [4], 5: [], 6: [], 7: [7]}
+
+
 def test_many_items_are_searched_in_slices(spark, monkeypatch):
     rng = random.Random(4)
     items = [(i, prose(rng, [f"c{i}" for i in range(500)], 30)) for i in range(20)]
