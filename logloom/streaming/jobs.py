@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +35,8 @@ TEXT_TOPIC = "stream-in"
 KEYED_TOPIC = "test"
 CHANGELOG_TOPIC = "stream-out"
 ORDER = ["ts", "partition", "offset"]
+#: Running counts of one word that are written out together.
+RANGE_PIECE = 10_000
 
 
 def _writer(df: DataFrame, checkpoint: str, mode: str, available_now: bool = True):
@@ -93,21 +95,37 @@ def start_token_echo(log: DataFrame, out: str, checkpoint: str, available_now: b
     return _writer(lines, checkpoint, "append", available_now).format("parquet").start(out)
 
 
-def _running_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    n = sum(len(b) for b in batches)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word stands in an Arrow batch."""
+    for batch in batches:
+        counts = batch.column(0).value_counts()
+        yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], names=["word", "n"])
+
+
+def _count_range(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first and the last count that a word's new occurrences get."""
     start = state.get[0] if state.exists else 0
-    state.update((start + n,))
-    yield pd.DataFrame({"word": np.full(n, key[0], dtype=object),
-                        "cnt": np.arange(start + 1, start + n + 1, dtype=np.int64)})
+    end = start + sum(int(b["n"].sum()) for b in batches)
+    state.update((end,))
+    yield pd.DataFrame({"word": [key[0]], "first": [start + 1], "last": [end]})
 
 
 def start_running_counts(log: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append-only (word, 1), (word, 2), ... as occurrences arrive; one counter per word in state."""
+    """Append-only (word, 1), (word, 2), ... as occurrences arrive; one counter per word in state.
+
+    Words are counted before they are grouped, and a word's new counts leave the state as one
+    range. The ranges are written out in pieces of ``RANGE_PIECE`` that any task can take, so a
+    frequent word needs no more memory than a rare one.
+    """
     ship_package(log.sparkSession)
     recs = logsrc.dedupe_records(logsrc.subscribe(log, [TEXT_TOPIC]).select("topic", "partition", "offset", "value"))
-    words = explode_tokens(recs, keep=[]).select("word")
-    steps = words.groupBy("word").applyInPandasWithState(
-        _running_count, "word string, cnt long", "cnt long", "append", GroupStateTimeout.NoTimeout)
+    words = explode_tokens(recs, keep=[]).select("word").mapInArrow(_count_words, "word string, n long")
+    ranges = words.groupBy("word").applyInPandasWithState(
+        _count_range, "word string, first long, last long", "cnt long", "append", GroupStateTimeout.NoTimeout)
+    pieces = ranges.select("word", "last", F.explode(F.sequence("first", "last", F.lit(RANGE_PIECE))).alias("first")) \
+        .repartition("word", "first")
+    steps = pieces.select("word", F.explode(F.sequence(
+        "first", F.least("last", F.col("first") + (RANGE_PIECE - 1)))).alias("cnt"))
     return _writer(steps, checkpoint, "append", available_now).format("parquet").start(out)
 
 
