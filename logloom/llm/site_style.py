@@ -1,7 +1,7 @@
 """The main text of web pages, by what their sites repeat.
 
 The pages of a host share templates. Their element trees are merged into one style tree, in
-which every node knows on how many pages it stands, how its children are laid out there, and
+which every node knows on how many different pages it stands, how its children are laid out there, and
 which texts it holds. A node that looks and reads the same on page after page says nothing
 about a page: its importance, from the entropy of its layouts and of its texts over the
 pages, is low, and the branch is removed from each page. What HTML itself marks as navigation,
@@ -19,7 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from logloom.llm.tables import stored
+from logloom.llm.tables import small_side, stored
 from logloom.llm.url_templates import host_of
 from logloom.session import ship_package
 
@@ -153,10 +153,17 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                          names=["host", "path", "kind", "feature"])
 
 
+def _different_pages(pages: DataFrame, host: Column) -> DataFrame:
+    """One of the pages with equal html on a host: what only copies repeat is no template."""
+    firsts = stored(pages.groupBy(host.alias("host"), F.xxhash64("html").alias("print"))
+                    .agg(F.min("page_id").alias("page_id")).select("page_id"), "different-pages")
+    return pages.join(small_side(firsts), "page_id", "left_semi")
+
+
 def unimportant_nodes(pages: DataFrame, host: Column) -> DataFrame:
     """``(host, paths)``: the style tree's branches that say nothing about a page."""
     ship_package(pages.sparkSession)
-    features = pages.select(host.alias("host"), "html").mapInArrow(
+    features = _different_pages(pages, host).select(host.alias("host"), "html").mapInArrow(
         _feature_batches, "host string, path string, kind string, feature string")
     # a page has each feature of a node once, so a count is a number of pages
     seen = features.groupBy("host", "path", "kind", F.xxhash64("feature").alias("feature")).agg(F.count("*").alias("n"))

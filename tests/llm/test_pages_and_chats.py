@@ -51,6 +51,13 @@ def test_parts_that_a_site_repeats_are_removed(spark):
     assert found[50] == "Read our paper daily\n\nStory 50\n\nTold 50 times\n\nBye" and found[51] == found[52] == ""
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<h1>Told once</h1>" + "".join(f"<p>Part {i}</p>" for i in range(5))
+    rows = [(i, f"http://site.example/{i}", page) for i in range(150)]
+    found = site_style.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {"\n\n".join(["Told once", *(f"Part {i}" for i in range(5))])} and len(found) == 150
+
+
 def test_rules_and_learned_templates_judge_urls(spark):
     urls = ["http://A.example.NET/en/1?x", "https://b.net#f", "http://net/a", "http://x.example.com/de/", "http://x.org/fr/a", "http://xnet/a",
             None, "no host", "http://", "http://x.example.com/dee/"]
