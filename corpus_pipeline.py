@@ -7,7 +7,7 @@ are written as Parquet and read by the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.llm.contamination import find_leaks
 from logloom.llm.language_spans import UNDETERMINED, label_spans, learn
@@ -19,8 +19,11 @@ from logloom.llm.tables import read, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a known language; those without a letter go."""
-    unknown = label_spans(docs, learn(docs)).filter(f"lang_pred = '{UNDETERMINED}'").select("doc_id")
+    """Documents in a known language; those without a letter go, and only those if no document is labelled."""
+    model = learn(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    unknown = label_spans(docs, model).filter(f"lang_pred = '{UNDETERMINED}'").select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)
 
 

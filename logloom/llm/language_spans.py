@@ -138,7 +138,7 @@ def learn(labelled: DataFrame, training_documents: int = TRAINING_DOCUMENTS) ->
     counts[rows["bucket"].to_numpy(int), np.searchsorted(languages, rows["lang"]) if len(rows) else []] = rows["n"]
     scripts = counts[KINDS * BUCKETS:]
     grams = counts[:KINDS * BUCKETS].reshape(KINDS, BUCKETS, len(languages)) + 0.1
-    scores = np.log(grams / grams.sum(axis=1, keepdims=True)).reshape(-1, len(languages)) / KINDS
+    scores = np.log(grams / grams.sum(axis=1, keepdims=True)).reshape(KINDS * BUCKETS, len(languages)) / KINDS
     return Model(languages, scores.astype(np.float32), scripts >= SCRIPT_SHARE * np.maximum(1, scripts.sum(axis=0)))
 
 
