@@ -4,8 +4,10 @@ The pages of a host share templates. Their element trees are merged into one sty
 which every node knows on how many different pages it stands, how its children are laid out there, and
 which texts it holds. A node that looks and reads the same on page after page says nothing
 about a page: its importance, from the entropy of its layouts and of its texts over the
-pages, is low, and the branch is removed from each page. What HTML itself marks as navigation,
-forms, scripts and the like, or pages name so, is removed on hosts of any size.
+pages, is low, and the branch is removed from each page. Elements that HTML or their names mark
+as navigation, forms and the like need a higher importance. Where the tree cannot tell, as on
+small hosts, marked parts go only beside enough text with fewer marks, since a mark may stand
+on a wrapper around the whole page.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from logloom.session import ship_package
 #: Importance (0 to 1) below which a branch is removed, the part of it that layouts decide (the
 #: rest is the texts'), and the pages that a node must stand on to be judged.
 MIN_IMPORTANCE, LAYOUT_WEIGHT, MIN_PAGES = 0.25, 0.1, 8
+#: Factor on the importance of marked nodes, and the share of a page's text beside which more marked parts go.
+MARK_WEIGHT, ENOUGH_TEXT = 0.3, 0.2
 
 #: Elements whose content is no text of the page.
 SILENT = {"script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "head", "title", "textarea",
@@ -57,14 +61,14 @@ class Block(NamedTuple):
     text: str
     path: str  #: elements from the page down to the block's own
     main: bool  #: whether it stands in an element of ``MAIN``
-    framed: bool  #: whether markup alone tells that it is not main text
+    framed: int  #: marks around it, within its ``MAIN`` element if any, that speak against main text
 
 
 class _Open(NamedTuple):
     name: str
     path: str
     main: bool
-    framed: bool
+    framed: int
 
 
 def _signature(name: str, attributes: str) -> tuple[str, bool]:
@@ -83,7 +87,7 @@ def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
     """
     blocks: list[Block] = []
     children: dict[str, list[str]] = {}
-    stack = [_Open("", "", False, False)]
+    stack = [_Open("", "", False, 0)]
     held: list[str] = []
 
     def flush() -> None:
@@ -129,11 +133,10 @@ def page_blocks(page: str) -> tuple[list[Block], dict[str, list[str]]]:
             label, framed = _signature(name, token[3])
             top = stack[-1]
             main = top.main or name in MAIN
-            framed = top.framed or name in FRAME or framed and name not in MAIN | {"body", "html"} \
-                or name == "header" and not top.main
+            marked = name in FRAME or framed and name not in {"body", "html"} or name == "header" and not top.main
             path = f"{top.path}/{label}"
             children.setdefault(top.path, []).append(label)
-            stack.append(_Open(name, path, main, framed))
+            stack.append(_Open(name, path, main, 0 if name in MAIN else top.framed + marked))
     flush()
     return blocks, children
 
@@ -144,13 +147,14 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             blocks, children = page_blocks(page or "")
-            blocks = [b for b in blocks if not b.framed]
-            rows += [(host, path, "text", text) for path, text in {(b.path, b.text) for b in blocks}]
+            marked = {b.path for b in blocks if b.framed}
+            rows += [(host, path, "text", text, path in marked) for path, text in {(b.path, b.text) for b in blocks}]
             nodes = {b.path for b in blocks}
-            rows += [(host, path, "layout", " ".join(x for x, _ in Counter(below).items()) + f" {len(below)}")
+            rows += [(host, path, "layout", " ".join(x for x, _ in Counter(below).items()) + f" {len(below)}", False)
                      for path, below in children.items() if path in nodes or any(n.startswith(path + "/") for n in nodes)]
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (zip(*rows) if rows else [[]] * 4)],
-                                         names=["host", "path", "kind", "feature"])
+        *texts, marks = zip(*rows) if rows else [[]] * 5
+        yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.string()) for x in texts), pa.array(marks, pa.bool_())],
+                                         names=["host", "path", "kind", "feature", "marked"])
 
 
 def _different_pages(pages: DataFrame, host: Column) -> DataFrame:
@@ -160,15 +164,17 @@ def _different_pages(pages: DataFrame, host: Column) -> DataFrame:
     return pages.join(small_side(firsts), "page_id", "left_semi")
 
 
-def unimportant_nodes(pages: DataFrame, host: Column) -> DataFrame:
-    """``(host, paths)``: the style tree's branches that say nothing about a page."""
+def judged_nodes(pages: DataFrame, host: Column) -> DataFrame:
+    """``(host, nodes)``: by path, whether the style tree keeps a node; null where its marks leave that open."""
     ship_package(pages.sparkSession)
     features = _different_pages(pages, host).select(host.alias("host"), "html").mapInArrow(
-        _feature_batches, "host string, path string, kind string, feature string")
+        _feature_batches, "host string, path string, kind string, feature string, marked boolean")
     # a page has each feature of a node once, so a count is a number of pages
-    seen = features.groupBy("host", "path", "kind", F.xxhash64("feature").alias("feature")).agg(F.count("*").alias("n"))
+    seen = features.groupBy("host", "path", "kind", F.xxhash64("feature").alias("feature")).agg(
+        F.count("*").alias("n"), F.max("marked").alias("marked"))
     # the entropy of a text over the pages that hold it is log n; that of the layouts is taken over all pages
     nodes = seen.groupBy("host", "path").agg(
+        F.max("marked").alias("marked"),
         F.sum(F.when(F.col("kind") == "text", F.col("n"))).alias("texts"),
         F.sum(F.when(F.col("kind") == "text", F.col("n") * F.log("n"))).alias("spread"),
         F.sum(F.when(F.col("kind") == "layout", F.col("n"))).alias("layouts"),
@@ -176,20 +182,41 @@ def unimportant_nodes(pages: DataFrame, host: Column) -> DataFrame:
     content = 1 - F.try_divide("spread", F.col("texts") * F.log("texts"))
     layout = 1 - F.try_divide("laid_out", F.col("layouts") * F.log("layouts"))
     importance = (1 - LAYOUT_WEIGHT) * content + LAYOUT_WEIGHT * F.coalesce(layout, F.lit(0.0))
-    return nodes.filter((F.col("texts") >= MIN_PAGES) & (importance < MIN_IMPORTANCE)) \
-        .groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    kept = F.when(importance < MIN_IMPORTANCE, False) \
+        .when(~F.col("marked") | (importance * MARK_WEIGHT >= MIN_IMPORTANCE), True)
+    return nodes.filter(F.col("texts") >= MIN_PAGES) \
+        .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", kept.alias("kept")))).alias("nodes"))
+
+
+def _kept(path: str, nodes: dict[str, bool | None]) -> bool | None:
+    """The tree's word on a node; one that it does not know goes with a removed branch around it."""
+    if path in nodes:
+        return nodes[path]
+    while path:
+        path, _, label = path.rpartition("/")
+        if label.partition(".")[0] in MAIN:
+            break
+        if path in nodes:
+            return False if nodes[path] is False else None
+    return None
+
+
+def _main_blocks(blocks: list[Block], nodes: dict[str, bool | None]) -> list[Block]:
+    if any(b.main for b in blocks):
+        blocks = [b for b in blocks if b.main]
+    left = [(b, kept) for b in blocks if (kept := _kept(b.path, nodes)) is not False]
+    enough = ENOUGH_TEXT * sum(len(b.text) for b, _ in left)
+    marks = 0
+    while sum(len(b.text) for b, kept in left if kept or b.framed <= marks) < enough:
+        marks += 1
+    return [b for b, kept in left if kept or b.framed <= marks]
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, removed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            blocks = page_blocks(page or "")[0]
-            if any(b.main for b in blocks):
-                blocks = [b for b in blocks if b.main]
-            removed = set(removed or [])
-            texts.append("\n\n".join(b.text for b in blocks if not b.framed and not (removed and any(
-                b.path == r or b.path.startswith(r + "/") for r in removed))))
+        for page, nodes in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            texts.append("\n\n".join(b.text for b in _main_blocks(page_blocks(page or "")[0], dict(nodes or []))))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                           pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
@@ -204,6 +231,6 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html")
     host = host_of(F.col("url"))
-    removed = stored(unimportant_nodes(pages, host), "unimportant-nodes")
-    return pages.withColumn("host", host).join(removed, "host", "left").select("page_id", "url", "html", "paths") \
+    judged = stored(judged_nodes(pages, host), "judged-nodes")
+    return pages.withColumn("host", host).join(judged, "host", "left").select("page_id", "url", "html", "nodes") \
         .mapInArrow(_text_batches, "page_id long, url string, text string, n_chars long")

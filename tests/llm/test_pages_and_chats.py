@@ -58,6 +58,16 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.text for r in found} == {"\n\n".join(["Told once", *(f"Part {i}" for i in range(5))])} and len(found) == 150
 
 
+def test_marks_on_a_wrapper_do_not_empty_a_page(spark):
+    def page(i: int) -> str:
+        return f"<nav>Home</nav><p>Story {i} was told and heard {i} times</p>"
+
+    wrapped = ["<form>{}</form>", "<div class='site no-sidebar'><form>{}</form></div>", "<aside>Links<article>{}</article></aside>"]
+    rows = [(100 * k + i, f"http://{'large' if i < 20 else i}{k}.example/{i}", w.format(page(i))) for k, w in enumerate(wrapped) for i in range(22)]
+    found = site_style.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i % 100} was told and heard {i % 100} times" for i, _, _ in rows}
+
+
 def test_rules_and_learned_templates_judge_urls(spark):
     urls = ["http://A.example.NET/en/1?x", "https://b.net#f", "http://net/a", "http://x.example.com/de/", "http://x.org/fr/a", "http://xnet/a",
             None, "no host", "http://", "http://x.example.com/dee/"]
