@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import stored
+
 # Default block width: offsets per block.
 OFFSET_BLOCK = 1 << 16
 
@@ -28,28 +30,19 @@ def offset_block(offset: Column, width: int = OFFSET_BLOCK) -> Column:
     return F.floor(offset / F.lit(int(width))).cast("long")
 
 
-def with_time_blocks(df: DataFrame, ts_col: str, out: str = "_tb", target_rows: int = 1 << 20,
-                     max_blocks: int = 100_000, rel_err: float = 0.001) -> DataFrame:
-    """Add ``out``: a block number of ``ts_col`` whose blocks hold about ``target_rows`` rows each.
+def with_range_blocks(df: DataFrame, order_cols: Sequence[str | Column], out: str = "_block",
+                      target_rows: int = 1 << 20, rows: int | None = None) -> DataFrame:
+    """Add ``out``: numbers of consecutive ranges in ``order_cols`` order, of at most about ``target_rows`` rows.
 
-    Block boundaries are approximate quantiles of the timestamps (at most ``max_blocks``
-    numbers reach the driver), so a burst of records inside a short time span is spread
-    over several blocks instead of piling up in one. Blocks are numbered in time order;
-    a single timestamp shared by very many rows still stays in one block.
+    Spark samples the split points over all the columns together, so if they tell rows apart,
+    no value of the first one, such as a timestamp that most records share, makes a large block.
+    Ranges are planned at half the target, which leaves room for the error of the sample.
+    ``rows`` is the number of rows, counted if not given. The result is written to the work
+    folder, as a second run could split elsewhere.
     """
-    micros = F.unix_micros(F.col(ts_col)).cast("double")
-    n = df.count()
-    k = min(int(max_blocks), max(1, -(-n // int(target_rows))))
-    if k <= 1:
-        return df.withColumn(out, F.lit(0).cast("long"))
-    from pyspark.ml.feature import Bucketizer
-
-    probe = df.select(micros.alias("_us"))
-    bounds = sorted(set(probe.approxQuantile("_us", [i / k for i in range(1, k)], rel_err)))
-    splits = [float("-inf"), *bounds, float("inf")]
-    tagged = df.withColumn("_us", micros)
-    bucketed = Bucketizer(splits=splits, inputCol="_us", outputCol=out, handleInvalid="keep").transform(tagged)
-    return bucketed.withColumn(out, F.col(out).cast("long")).drop("_us")
+    n = df.count() if rows is None else rows
+    blocks = max(1, -(-2 * n // int(target_rows)))
+    return stored(df.repartitionByRange(blocks, *order_cols).withColumn(out, F.spark_partition_id()), "blocks")
 
 
 def block_starts(blocks: DataFrame, group_cols: Sequence[str], block_cols: Sequence[str],
@@ -60,6 +53,20 @@ def block_starts(blocks: DataFrame, group_cols: Sequence[str], block_cols: Seque
     return blocks.withColumn(out, F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long"))
 
 
+def running_max(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column], block_col: str,
+                value: str, out: str) -> DataFrame:
+    """Add ``out``: the largest ``value`` of a group up to each row, by blocks that follow ``order_cols``.
+
+    Nulls don't count; ``out`` is null until the first value. Group columns must not be null.
+    """
+    keys = [*group_cols, block_col]
+    before = Window.partitionBy(*group_cols).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
+    tops = df.groupBy(*keys).agg(F.max(value).alias("_top")).withColumn("_top", F.max("_top").over(before))
+    within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (df.withColumn("_within", F.max(value).over(within)).join(tops, keys)
+            .withColumn(out, F.greatest("_within", "_top")).drop("_within", "_top"))
+
+
 def rank_in_order(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                   blocks: dict[str, Column], out: str = "rank") -> DataFrame:
     """Add ``out``: the 1-based, gap-free rank of each row within its group.

@@ -32,6 +32,18 @@ def log_profile(log: DataFrame) -> DataFrame:
                  (F.max("offset") + 1).alias("next_offset")))
 
 
+def traffic(log: DataFrame) -> DataFrame:
+    """Records and bytes of their keys and values per (topic, partition, hour in UTC).
+
+    Copies are dropped here, after texts have become lengths.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 3_600_000_000) * 3600)
+    size = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    return (log.select("topic", "partition", "offset", hour.alias("hour"), size.alias("_bytes")).distinct()
+            .groupBy("topic", "partition", "hour")
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("_bytes").alias("bytes")))
+
+
 def partition_balance(records: DataFrame) -> DataFrame:
     """Per (topic, partition): records, distinct non-null keys, null-key records, share of the topic.
 

@@ -9,7 +9,7 @@ exactly: no trimming, re-padding or case folding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -72,6 +72,44 @@ def tally(responses: DataFrame, options: DataFrame) -> DataFrame:
     return options.join(counted, OPTION_KEY, "left").withColumn("votes", F.coalesce("votes", F.lit(0)).cast("long"))
 
 
+PAIR_KEY = ["template_id", "question_a", "option_a", "question_b", "option_b"]
+
+
+def _option_pairs(options: str) -> Column:
+    """Every two options of different questions in an array of options, the earlier question first."""
+    def with_later(a: Column) -> Column:
+        later = F.filter(options, lambda b: b["question_pos"] > a["question_pos"])
+        return F.transform(later, lambda b: F.struct(
+            a["question_id"].alias("question_a"), a["option_value"].alias("option_a"),
+            b["question_id"].alias("question_b"), b["option_value"].alias("option_b")))
+    return F.flatten(F.transform(options, with_later))
+
+
+def crosstab(responses: DataFrame, registry: DataFrame, files: DataFrame) -> DataFrame:
+    """Per active template and pair of options of two questions: the responses that chose both, or 0.
+
+    A template's options form one array, which joins its responses; options chosen and their pairs are
+    found inside the row. In a file, null question ids and option values are skipped, and of
+    questions with equal ids only the first counts.
+    """
+    named = Window.partitionBy("template_id", "question_id").orderBy("question_pos")
+    questions = (template_questions(active_templates(registry, files), files)
+                 .select("template_id", "question_pos", F.col("q.questionId").alias("question_id"), "q.options")
+                 .where("question_id is not null").withColumn("_nth", F.row_number().over(named)).where("_nth = 1"))
+    options = questions.select("template_id", "question_pos", "question_id", F.explode("options.value").alias("option_value")) \
+        .where("option_value is not null")
+    menus = options.groupBy("template_id").agg(
+        F.collect_set(F.struct("question_pos", "question_id", "option_value")).alias("menu"))
+    chosen = F.filter("menu", lambda o: F.exists("answers", lambda a: (a["question_id"] == o["question_id"])
+                                                 & (a["answer"] == o["option_value"])))
+    counts = (responses.join(menus, "template_id").select("response_id", "template_id", chosen.alias("chosen"))
+              .where(F.size("chosen") > 1).distinct()  # copies choose the same
+              .select("template_id", F.inline(_option_pairs("chosen")))
+              .groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("responses")))
+    return (menus.select("template_id", F.inline(_option_pairs("menu"))).join(counts, PAIR_KEY, "left")
+            .select(*PAIR_KEY, F.coalesce("responses", F.lit(0)).alias("responses")))
+
+
 def response_totals(responses: DataFrame, templates: DataFrame) -> DataFrame:
     """Distinct responses per counted template (null answers included)."""
     t = templates.select("template_id")

@@ -111,6 +111,12 @@ def as_records(users: DataFrame) -> DataFrame:
                         F.to_json(F.struct(*USER_COLUMNS)).alias("value"))
 
 
+def change_records(changes: DataFrame) -> DataFrame:
+    """Changes as keyed records, once each: a deletion has no value, so that readers drop the key."""
+    value = F.when(~F.coalesce(F.col("deleted"), F.lit(False)), F.to_json(F.struct(*USER_COLUMNS)))
+    return changes.dropDuplicates().select(*ORDER_COLUMNS, F.col("id").cast("string").alias("key"), value.alias("value"))
+
+
 def valid_rows(users: DataFrame) -> tuple[DataFrame, DataFrame]:
     too_long = F.coalesce(F.char_length("username") > USERNAME_MAX, F.lit(False))
     return (users.where(~too_long),

@@ -160,6 +160,13 @@ l AS (SELECT *, lag(ts) OVER (PARTITION BY topic, "partition", "key" ORDER BY "o
 SELECT topic, "partition", "key", count(*) AS inversions FROM l WHERE ts < prev_ts GROUP BY ALL
 """
 
+TOPIC_TRAFFIC_SQL = """
+SELECT topic, "partition", hour, count(*) AS records, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT topic, "partition", "offset", time_bucket(INTERVAL 1 hour, ts) AS hour,
+             coalesce(strlen("key"), 0) + coalesce(strlen(value), 0) AS bytes FROM log_records)
+GROUP BY topic, "partition", hour
+"""
+
 APPROX_DISTINCT_KEYS_EXACT_SQL = """
 SELECT topic, "partition", CAST(count(DISTINCT "key") AS DOUBLE) AS distinct_keys
 FROM log_records GROUP BY topic, "partition"
@@ -176,6 +183,11 @@ def log_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_path(spark, target, schemas.LOG).select(*schemas.LOG.fieldNames())
 
 
+def topic_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records and bytes per topic partition and hour, to find peaks and size topics."""
+    return rec.traffic(log_table(spark, base_dir))
+
+
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run of missing offsets inside each partition."""
     return rec.offset_gaps(log_table(spark, base_dir))

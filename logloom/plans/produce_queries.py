@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from logloom import schemas
 from logloom.functions import routing
 from logloom.operators import produce
-from logloom.operators.numbering import offset_block, rank_in_order, with_time_blocks
+from logloom.operators.numbering import offset_block, rank_in_order, with_range_blocks
 from logloom.plans.common import KEYED_TOPIC, log_table, records
-from logloom.session import new_work_dir
+from logloom.session import new_work_dir, stored
 from logloom.sinks.log import write_log
 from logloom.sources.tables import read_path
+from logloom.streaming.batches import read_batches, write_batch
 
 BATCH_SIZE = 10
 GROW_PARTITIONS = 4
@@ -88,8 +89,8 @@ def keyed_produce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     routed = routing.route_by_key_suffix(_send_records(spark, base_dir), on_error="flag").checkpoint(eager=True)
     (routed.where("error").withColumn("reason", F.lit("unroutable key"))
      .write.parquet(f"{work}/quarantine"))
-    good = with_time_blocks(routed.where(~F.col("error")), "ts")
-    numbered = produce.assign_offsets(good, ends, "routed", SEND_ORDER, {"_tb": F.col("_tb")}).drop("_tb")
+    good = with_range_blocks(routed.where(~F.col("error")), SEND_ORDER)
+    numbered = produce.assign_offsets(good, ends, "routed", SEND_ORDER, {"_b": F.col("_block")})
     write_log(_receipts(numbered, KEYED_TOPIC), f"{work}/log")
     return read_path(spark, f"{work}/log", schemas.LOG).select("topic", "partition", "offset", "key", "value")
 
@@ -97,28 +98,27 @@ def keyed_produce_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def atomic_produce_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append in all-or-nothing batches of ten: a batch with an unroutable record adds nothing.
 
-    All committed batches are published by one write job; failed batches are listed
-    in their own table.
+    All good batches are published together: readers only open folders whose write has
+    finished, so they see the whole append or none of it. Failed batches are listed in their own table.
     """
     work = new_work_dir(spark, "atomic-produce")
     ends = produce.end_offsets(log_table(spark, base_dir), KEYED_TOPIC)
-    send = with_time_blocks(_send_records(spark, base_dir), "ts")
+    send = with_range_blocks(stored(_send_records(spark, base_dir), "to-send"), SEND_ORDER)
     ranked = rank_in_order(send.withColumn("_all", F.lit(KEYED_TOPIC)), ["_all"], SEND_ORDER,
-                           {"_b": F.col("_tb")}, out="_send_rank")
+                           {"_b": F.col("_block")}, out="_send_rank")
     batched = ranked.withColumn("batch", F.floor((F.col("_send_rank") - 1) / F.lit(BATCH_SIZE)).cast("long"))
     # The batch numbers and routes feed several actions; materialize them once.
     routed = routing.route_by_key_suffix(batched, on_error="flag").checkpoint(eager=True)
     committed, failed = produce.atomic_batches(routed)
     failed.write.parquet(f"{work}/failed-batches")
-    numbered = produce.assign_offsets(committed, ends, "routed", SEND_ORDER, {"_b": F.col("_tb")})
-    out = numbered.select("batch", *[c.alias(n) for c, n in zip(
+    numbered = produce.assign_offsets(committed, ends, "routed", SEND_ORDER, {"_b": F.col("_block")})
+    out = numbered.select(F.col("batch").alias("send_batch"), *[c.alias(n) for c, n in zip(
         [F.lit(KEYED_TOPIC), F.col("routed"), F.col("new_offset"), F.col("key"), F.col("value")],
         ["topic", "partition", "offset", "key", "value"])])
-    target = f"{work}/log"
-    out.repartitionByRange("topic", "partition", "offset").sortWithinPartitions("topic", "partition", "offset") \
-        .write.partitionBy("topic", "partition").parquet(target)
-    written = spark.read.schema(out.schema).parquet(target)
-    return written.select("batch", "topic", "partition", "offset", "key", "value")
+    write_batch(out.repartitionByRange("topic", "partition", "offset").sortWithinPartitions("topic", "partition", "offset"),
+                f"{work}/log", 0, partition_by=["topic", "partition"])
+    written = read_batches(spark, f"{work}/log", out.schema)
+    return written.select(F.col("send_batch").alias("batch"), "topic", "partition", "offset", "key", "value")
 
 
 def partition_grow_job(spark: SparkSession, base_dir: str) -> DataFrame:

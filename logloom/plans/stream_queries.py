@@ -8,17 +8,18 @@ the same ``start_*`` function again with that checkpoint resumes without recount
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom import schemas
-from logloom.operators import surveys
+from logloom.operators import handlers, offsets, surveys
 from logloom.plans import log_queries, offset_queries, survey_queries, text_queries, user_queries
 from logloom.session import new_work_dir
+from logloom.sources import log
 from logloom.sources.tables import read_path, read_table, stream_table
-from logloom.streaming import jobs, polling
-from logloom.streaming.batches import pause_after_step, run_until_done
+from logloom.streaming import jobs, lag, lateness, polling
+from logloom.streaming.batches import pause_after_step, read_batches, run_until_done
 
 STEP_FILES = 5
 
@@ -49,6 +50,22 @@ PAUSED_CONSUME_SQL = offset_queries.POOLED_CONSUME_SQL.replace(
 
 STREAM_USER_UPSERT_SQL = user_queries.USERS_APPLY_UPDATES_SQL
 
+# The keyed topic's records from the group's stored position on.
+STREAM_CONSUME_SQL = offset_queries.UNREAD_KEYED_SQL
+
+KEYED_COUNT_SQL = """
+SELECT "key", count(*) AS cnt
+FROM (SELECT DISTINCT "partition", "offset", "key" FROM log_records WHERE topic = 'test' AND "key" IS NOT NULL)
+GROUP BY "key"
+"""
+
+STREAM_LATE_RECORDS_SQL = f"""
+SELECT topic, "partition", count(DISTINCT r."offset") AS records, count(DISTINCT l."offset") AS late_records,
+       coalesce(max(epoch_us(l.watermark_ts) - epoch_us(l.ts)), 0) AS max_lateness_us
+FROM log_records r LEFT JOIN ({log_queries.LATE_RECORDS_SQL}) l USING (topic, "partition", "offset")
+GROUP BY topic, "partition"
+"""
+
 STREAM_SURVEY_TALLY_SQL = f"""
 SELECT template_id, question_id, option_value, votes FROM ({survey_queries.SURVEY_VOTES_SQL})
 """
@@ -76,7 +93,7 @@ def stream_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every step (word, 1), (word, 2), ... emitted as occurrences arrive."""
     work = new_work_dir(spark, "stream-running-counts")
     run_until_done(lambda: jobs.start_running_counts(_log_stream(spark, base_dir), f"{work}/out", f"{work}/cp"))
-    return spark.read.parquet(f"{work}/out")
+    return jobs.read_running_counts(spark, f"{work}/out")
 
 
 def stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,3 +186,40 @@ def stream_users_ingest(spark: SparkSession, base_dir: str, runs: int = 2) -> Da
     for _ in range(runs):
         polling.poll_once(lambda: read_table(spark, base_dir, "db_users"), work, start_after)
     return polling.read_published(spark, work).select("key", "value")
+
+
+def stream_consume_job(spark: SparkSession, base_dir: str, group_id: str = offset_queries.DEFAULT_GROUP) -> DataFrame:
+    """The keyed topic consumed continuously from the group's positions: records stored once, then committed."""
+    work = new_work_dir(spark, "stream-consume")
+    start = offsets.group_positions(read_table(spark, base_dir, "offset_commits"), group_id)
+
+    def print_lines(batch: DataFrame) -> DataFrame:
+        return batch.select(*log.RECORD_COLUMNS, handlers.record_line_handler(batch).alias("line"))
+
+    keyed = log.record_columns(log.subscribe(_log_stream(spark, base_dir), [jobs.KEYED_TOPIC]))
+    run_until_done(lambda: jobs.start_consumer(keyed, print_lines, f"{work}/out", f"{work}/cp", group_id, start))
+    return read_batches(spark, f"{work}/out/handled", keyed.schema).drop("batch")
+
+
+def keyed_count_job(spark: SparkSession, base_dir: str, selector: Column | None = None) -> DataFrame:
+    """A live count of the keyed topic's records by any key derived from them, their own by default."""
+    work = new_work_dir(spark, "keyed-count")
+    keyed = log.subscribe(_log_stream(spark, base_dir), [jobs.KEYED_TOPIC])
+    run_until_done(lambda: jobs.start_key_count(keyed, F.col("key") if selector is None else selector,
+                                                f"{work}/out", f"{work}/cp"))
+    return jobs.read_key_count(spark, f"{work}/out")
+
+
+def stream_consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every group's lag kept current as commits and records stream in."""
+    work = new_work_dir(spark, "stream-lag")
+    commits = stream_table(spark, base_dir, "offset_commits", schemas.TABLES["offset_commits"])
+    run_until_done(lambda: lag.start_consumer_lag(_log_stream(spark, base_dir), commits, f"{work}/out", f"{work}/cp"))
+    return lag.read_consumer_lag(spark, f"{work}/out")
+
+
+def stream_late_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each partition's producer-time lateness kept current, to size watermarks from live data."""
+    work = new_work_dir(spark, "stream-lateness")
+    run_until_done(lambda: lateness.start_lateness(_log_stream(spark, base_dir), f"{work}/out", f"{work}/cp"))
+    return lateness.read_lateness(spark, f"{work}/out")

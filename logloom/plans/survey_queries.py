@@ -71,6 +71,25 @@ SELECT q.template_id, q.question_id, coalesce(resp.responses, 0) AS responses, c
 FROM q LEFT JOIN resp USING (template_id) LEFT JOIN ans USING (template_id, question_id)
 """
 
+# Options of the first question with each id, and the distinct options that each response chose.
+SURVEY_CROSSTAB_SQL = """
+WITH q AS (SELECT template_id, unnest(questions) AS q, generate_subscripts(questions, 1) AS pos
+           FROM template_registry JOIN template_files USING (template_file_path) WHERE active),
+f AS (SELECT template_id, pos, q.questionId AS question, q.options AS options FROM q WHERE q.questionId IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY template_id, q.questionId ORDER BY pos) = 1),
+o AS (SELECT DISTINCT template_id, pos, question, value FROM (SELECT *, unnest(options).value AS value FROM f)
+      WHERE value IS NOT NULL),
+a AS (SELECT response_id, template_id, unnest(answers) AS a FROM survey_responses),
+c AS (SELECT DISTINCT response_id, o.* FROM a JOIN o ON o.template_id = a.template_id AND o.question = a.a.question_id
+                                                    AND o.value = a.a.answer),
+n AS (SELECT x.template_id, x.question AS qa, x.value AS va, y.question AS qb, y.value AS vb, count(*) AS n
+      FROM c x JOIN c y ON x.response_id = y.response_id AND x.template_id = y.template_id AND x.pos < y.pos GROUP BY ALL)
+SELECT x.template_id, x.question AS question_a, x.value AS option_a, y.question AS question_b, y.value AS option_b,
+       coalesce(n.n, 0) AS responses
+FROM o x JOIN o y ON x.template_id = y.template_id AND x.pos < y.pos
+LEFT JOIN n ON n.template_id = x.template_id AND qa = x.question AND va = x.value AND qb = y.question AND vb = y.value
+"""
+
 TEMPLATE_REGISTRY_AUDIT_SQL = """
 SELECT r.template_id, r.template_file_path, r.active, f.template_file_path IS NULL AS file_missing,
        count(*) OVER (PARTITION BY r.template_file_path) - 1 AS shared_with,
@@ -123,6 +142,11 @@ def survey_question_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return surveys.question_summary(*_tables(spark, base_dir))
 
 
+def survey_crosstab_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every two questions of an active template, how many responses chose each pair of options."""
+    return surveys.crosstab(*_tables(spark, base_dir))
+
+
 def template_registry_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry templates checked against the files: missing and shared files, question counts."""
     _, registry, files = _tables(spark, base_dir)

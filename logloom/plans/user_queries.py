@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import schemas
+from logloom.functions.routing import hash_partition
 from logloom.operators import users
-from logloom.session import new_work_dir
+from logloom.operators.numbering import rank_in_order, with_range_blocks
+from logloom.session import new_work_dir, stored
+from logloom.sinks.log import write_log
 from logloom.sources.tables import read_path, read_table
 
 USERS_TOPIC = "users"
@@ -120,3 +123,19 @@ def users_copy_job(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "users-copy")
     return copy_increment(read_table(spark, base_dir, "db_users"), f"{work}/replica",
                           read_table(spark, base_dir, "db_users_bak"), work)
+
+
+def users_publish_changes_job(spark: SparkSession, base_dir: str, partitions: int = 2) -> DataFrame:
+    """Every change of the users table as a record of a keyed topic, so that readers can rebuild the table.
+
+    A user's changes share a partition, in the order they were made; deletions have a null value.
+    """
+    records = users.change_records(read_table(spark, base_dir, "user_updates"))
+    routed = stored(records.withColumn("partition", hash_partition(F.col("key"), partitions)), "changes")
+    blocks = with_range_blocks(routed, users.ORDER_COLUMNS)
+    ranked = rank_in_order(blocks, ["partition"], users.ORDER_COLUMNS, {"_b": F.col("_block")})
+    topic = ranked.select(F.lit("users").alias("topic"), "partition", (F.col("rank") - 1).alias("offset"),
+                          "update_id", "key", "value")
+    target = new_work_dir(spark, "users-topic")
+    write_log(topic, target)
+    return read_path(spark, target, topic.schema).select("update_id", "partition", "offset", "key", "value")

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.schemas import LOG_KEY
+from logloom.streaming.copies import first_copies
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value"]
 
@@ -25,11 +25,10 @@ def dedupe_records(log: DataFrame) -> DataFrame:
     Replayed writes store a record twice with identical columns, so any copy will do.
     In batch the copies are removed with a hash aggregate over the selected columns
     (a key-only dedup would carry ``first(value)`` and fall back to sorting the text).
-    On a stream only the (topic, partition, offset) keys are kept in the checkpointed
-    state, not the values.
+    On a stream the checkpointed state marks the offsets that have passed.
     """
     if log.isStreaming:
-        return log.dropDuplicates(LOG_KEY)
+        return first_copies(log)
     return log.dropDuplicates()
 
 

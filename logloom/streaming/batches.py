@@ -5,11 +5,16 @@ id and the same input. Each batch therefore writes to its own folder named by ba
 and a folder whose write already committed (``_SUCCESS`` present) is left as it is, so
 a replay changes nothing. Readers only read committed batch folders, so they never see
 part of a batch.
+
+Some outputs are tables that a stream keeps current: a batch writes the rows that changed, and
+a row replaces earlier ones of its key. Folding all folders would take longer and longer, so
+every ``SNAPSHOT_EVERY`` batches the folded table is written as a snapshot. A reader takes the
+newest snapshot and the folders after it, whatever the age of the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.numbering import rank_in_order
 
+SNAPSHOT_EVERY = 16
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -34,18 +41,14 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={int(batch_id):012d}"
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the batch folders under ``root`` whose write committed."""
+def committed_batches(spark: SparkSession, root: str, after: int = -1) -> list[int]:
+    """Ids of the batch folders under ``root`` whose write committed, optionally only those after a batch."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath):
         return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    ids = sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch="))
+    return [i for i in ids if i > after and path_exists(spark, f"{batch_path(root, i)}/_SUCCESS")]
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None,
@@ -66,18 +69,68 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     return True
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
-    """The committed batch folders under ``root`` (optionally only those before a batch
-    id) as one table, with a ``batch`` column holding the batch id; uncommitted folders
-    are pruned by the ``batch`` partition filter."""
-
-    ids = [i for i in committed_batches(spark, root) if before is None or i < before]
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
+                 after: int = -1, only: Sequence[int] | None = None) -> DataFrame:
+    """The committed batch folders under ``root`` (optionally only those before or after a batch,
+    or the named ones) as one table, with a ``batch`` column holding the batch id; no other folder is opened."""
+    ids = [i for i in committed_batches(spark, root, after)
+           if (before is None or i < before) and (only is None or i in only)]
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     if not ids:
         return spark.createDataFrame([], full)
-    return (spark.read.schema(full).option("basePath", root).parquet(root)
-            .where(F.col("batch").isin(ids)))
+    return spark.read.schema(full).option("basePath", root).parquet(*[batch_path(root, i) for i in ids])
+
+
+def newest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The output of the latest committed batch."""
+    return read_batches(spark, root, schema, only=committed_batches(spark, root)[-1:]).drop("batch")
+
+
+def _snapshots(root: str) -> str:
+    return f"{root}-snapshots"
+
+
+def _latest(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    def fold(changes: DataFrame) -> DataFrame:
+        others = [c for c in changes.columns if c not in (*key, "batch")]
+        return (changes.groupBy(*key).agg(F.max_by(F.struct(*others), "batch").alias("_row"))
+                .select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]))
+    return fold
+
+
+def write_changes(changes: DataFrame, root: str, batch_id: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch's changes to a table that ``fold`` makes of all changes.
+
+    ``fold`` gets changes with their ``batch``, returns the columns of ``changes``, and must give
+    the same when some of its input was folded before.
+    """
+    write_batch(changes, root, batch_id)
+    spark = changes.sparkSession
+    done = committed_batches(spark, _snapshots(root))
+    if len(committed_batches(spark, root, after=done[-1] if done else -1)) >= SNAPSHOT_EVERY:
+        write_batch(read_changes(spark, root, changes.schema, fold, batch_id + 1), _snapshots(root), batch_id)
+
+
+def read_changes(spark: SparkSession, root: str, schema: T.StructType, fold: Callable[[DataFrame], DataFrame],
+                 before: int | None = None) -> DataFrame:
+    """The folded table as it is now, or as it was before a batch."""
+    done = [b for b in committed_batches(spark, _snapshots(root)) if before is None or b < before]
+    newest = done[-1] if done else -1
+    changes = read_batches(spark, root, schema, before, after=newest)
+    if done:
+        changes = changes.unionByName(read_batches(spark, _snapshots(root), schema, newest + 1, after=newest - 1))
+    return fold(changes).select(*schema.fieldNames())
+
+
+def write_rows(rows: DataFrame, root: str, batch_id: int, key: Sequence[str]) -> None:
+    """Replace the rows of the keys in ``rows``, which has at most one row per key."""
+    write_changes(rows, root, batch_id, _latest(key))
+
+
+def read_rows(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str],
+              before: int | None = None) -> DataFrame:
+    """The rows of a table written by :func:`write_rows`, as they are now or were before a batch."""
+    return read_changes(spark, root, schema, _latest(key), before)
 
 
 def run_until_done(start: Callable[[], StreamingQuery]) -> None:
@@ -123,23 +176,23 @@ def append_with_offsets(batch: DataFrame | None, out: str, batch_id: int, order_
     are completed. Returns the batch's records with their offsets.
     """
     spark = SparkSession.getActiveSession() if batch is None else batch.sparkSession
-    if batch_id in committed_batches(spark, f"{out}/log"):
+    if path_exists(spark, f"{batch_path(f'{out}/log', batch_id)}/_SUCCESS"):
         if schema is None:
             schema = T.StructType([*batch.schema.fields, T.StructField("offset", T.LongType())])
         numbered = read_batches(spark, f"{out}/log", schema).where(F.col("batch") == batch_id).drop("batch")
     else:
-        ends = (read_batches(spark, f"{out}/ends", ENDS_OUT, before=batch_id)
-                .groupBy("partition").agg(F.max("end").alias("_end")))
+        ends = (read_rows(spark, f"{out}/ends", ENDS_OUT, ["partition"], before=batch_id)
+                .withColumnRenamed("end", "_end"))
         if blocks is None:
             # The order inside a batch is free: number by hash bucket first, so each
             # bucket is one block and no task holds a whole partition of the batch.
             blocks = {"_b": F.pmod(F.xxhash64(*order_cols), F.lit(HASH_BLOCKS))}
             order_cols = ["_b", *order_cols]
         ranked = rank_in_order(batch, ["partition"], order_cols, blocks, out="_rank")
-        numbered = (ranked.join(F.broadcast(ends), "partition", "left")
+        numbered = (ranked.join(ends, "partition", "left")
                     .withColumn("offset", F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1)
                     .select(*batch.columns, "offset")
                     .checkpoint(eager=True))
         write_batch(numbered, f"{out}/log", batch_id)
-    write_batch(numbered.groupBy("partition").agg((F.max("offset") + 1).alias("end")), f"{out}/ends", batch_id)
+    write_rows(numbered.groupBy("partition").agg((F.max("offset") + 1).alias("end")), f"{out}/ends", batch_id, ["partition"])
     return numbered

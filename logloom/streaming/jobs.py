@@ -6,30 +6,26 @@ by default: drain what is there, then stop; starting again with the same checkpo
 resumes where it stopped). The matching ``read_*`` function reads the job's output
 back as its final table.
 
-State lives in the checkpoint (the RocksDB state store when configured): seen offsets
-for dedup, one ``max_by`` buffer per key for folds, one counter per word for counts.
+State lives in the checkpoint (the RocksDB state store when configured): a bit per seen
+offset for dedup, one ``max_by`` buffer per key for folds, one counter per word for counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logloom import schemas
 from logloom.functions import codecs, formatting, routing
 from logloom.functions.text import explode_tokens
-from logloom.operators import changelog, records, surveys, users
+from logloom.operators import changelog, offsets, records, surveys, users
 from logloom.operators.numbering import offset_block
-from logloom.session import ship_package
 from logloom.sources import log as logsrc
-from logloom.streaming.batches import append_with_offsets, read_batches, write_batch
+from logloom.streaming.batches import append_with_offsets, read_batches, read_rows, write_batch, write_rows
 
 TEXT_TOPIC = "stream-in"
 KEYED_TOPIC = "test"
@@ -95,38 +91,47 @@ def start_token_echo(log: DataFrame, out: str, checkpoint: str, available_now: b
     return _writer(lines, checkpoint, "append", available_now).format("parquet").start(out)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word stands in an Arrow batch."""
-    for batch in batches:
-        counts = batch.column(0).value_counts()
-        yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], names=["word", "n"])
+RUNNING_OUT = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
 
 
-def _count_range(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first and the last count that a word's new occurrences get."""
-    start = state.get[0] if state.exists else 0
-    end = start + sum(int(b["n"].sum()) for b in batches)
-    state.update((end,))
-    yield pd.DataFrame({"word": [key[0]], "first": [start + 1], "last": [end]})
+def next_counts(words: DataFrame, totals: DataFrame) -> DataFrame:
+    """``(word, first, last)``: the running counts that a batch's words go through, after the ``totals`` so far."""
+    new = words.groupBy("word").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce("cnt", F.lit(0))
+    return new.join(totals, "word", "left").select(
+        "word", (before + 1).alias("first"), (before + F.col("_n")).alias("last"))
+
+
+def count_steps(ranges: DataFrame) -> DataFrame:
+    """``(word, cnt)`` for every count in the ranges, in pieces that any task can take."""
+    pieces = ranges.select("word", "last", F.explode(F.sequence("first", "last", F.lit(RANGE_PIECE))).alias("first")) \
+        .repartition("word", "first")
+    return pieces.select("word", F.explode(F.sequence(
+        "first", F.least("last", F.col("first") + (RANGE_PIECE - 1)))).alias("cnt"))
 
 
 def start_running_counts(log: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append-only (word, 1), (word, 2), ... as occurrences arrive; one counter per word in state.
+    """Append-only (word, 1), (word, 2), ... as occurrences arrive, in ``out/steps``.
 
-    Words are counted before they are grouped, and a word's new counts leave the state as one
-    range. The ranges are written out in pieces of ``RANGE_PIECE`` that any task can take, so a
-    frequent word needs no more memory than a rare one.
+    A batch's words are counted before they move, continue the totals in ``out/totals``, and
+    are written out as ranges of counts, so a frequent word needs no more memory than a rare one.
     """
-    ship_package(log.sparkSession)
     recs = logsrc.dedupe_records(logsrc.subscribe(log, [TEXT_TOPIC]).select("topic", "partition", "offset", "value"))
-    words = explode_tokens(recs, keep=[]).select("word").mapInArrow(_count_words, "word string, n long")
-    ranges = words.groupBy("word").applyInPandasWithState(
-        _count_range, "word string, first long, last long", "cnt long", "append", GroupStateTimeout.NoTimeout)
-    pieces = ranges.select("word", "last", F.explode(F.sequence("first", "last", F.lit(RANGE_PIECE))).alias("first")) \
-        .repartition("word", "first")
-    steps = pieces.select("word", F.explode(F.sequence(
-        "first", F.least("last", F.col("first") + (RANGE_PIECE - 1)))).alias("cnt"))
-    return _writer(steps, checkpoint, "append", available_now).format("parquet").start(out)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        totals = read_rows(batch.sparkSession, f"{out}/totals", RUNNING_OUT, ["word"], before=batch_id)
+        ranges = next_counts(explode_tokens(batch, keep=[]), totals).persist()
+        try:  # reading the batch again would touch the state of the stream twice
+            write_batch(count_steps(ranges), f"{out}/steps", batch_id)
+            write_rows(ranges.select("word", F.col("last").alias("cnt")), f"{out}/totals", batch_id, ["word"])
+        finally:
+            ranges.unpersist()
+
+    return _writer(recs, checkpoint, "append", available_now).foreachBatch(emit).start()
+
+
+def read_running_counts(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/steps", RUNNING_OUT).drop("batch")
 
 
 # ---------------------------------------------------------------- log records
@@ -156,14 +161,14 @@ def start_latest_by_key(log: DataFrame, out: str, checkpoint: str, available_now
     changed = latest.select("key", "l.value", "l.ts", "l.partition", "l.offset")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        write_rows(batch, out, batch_id, ["key"])
 
     return _writer(changed, checkpoint, "update", available_now).foreachBatch(emit).start()
 
 
 def read_latest_by_key(spark: SparkSession, out: str) -> DataFrame:
-    changes = read_batches(spark, out, LATEST_OUT)
-    return changelog.latest_by_key(changes, "key", ORDER).select("key", "value")
+    """The current table: keys whose latest value is null are deleted."""
+    return read_rows(spark, out, LATEST_OUT, ["key"]).where(F.col("value").isNotNull()).select("key", "value")
 
 
 FOLD_OUT = T.StructType([
@@ -184,7 +189,7 @@ def start_changelog_fold(wire: DataFrame, out: str, checkpoint: str,
     changed = latest.select("word", "l.cnt", "l.ts", "l.partition", "l.offset")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/table", batch_id)
+        write_rows(batch, f"{out}/table", batch_id, ["word"])
 
     fold = _writer(changed, f"{checkpoint}/fold", "update", available_now).foreachBatch(emit).start()
     report = (_writer(skipped, f"{checkpoint}/skipped", "append", available_now)
@@ -193,8 +198,8 @@ def start_changelog_fold(wire: DataFrame, out: str, checkpoint: str,
 
 
 def read_changelog_fold(spark: SparkSession, out: str) -> DataFrame:
-    changes = read_batches(spark, f"{out}/table", FOLD_OUT)
-    return changelog.fold_counts(changes).select("word", "cnt")
+    """The current counts: words whose latest count is null are deleted."""
+    return read_rows(spark, f"{out}/table", FOLD_OUT, ["word"]).where(F.col("cnt").isNotNull()).select("word", "cnt")
 
 
 DECODED_OUT = T.StructType([
@@ -311,21 +316,29 @@ def start_ordered_handler(log: DataFrame, out: str, checkpoint: str, group_id: s
     return _writer(recs, checkpoint, "append", available_now).foreachBatch(emit).start()
 
 
-def start_consumer(log: DataFrame, handler, out: str, checkpoint: str, group_id: str,
-                   available_now: bool = True) -> StreamingQuery:
-    """Incremental consumer: each batch applies ``handler`` (records -> DataFrame with
-    topic, partition and offset) and writes its output, then records the group's new
-    positions for the partitions it handled. The checkpoint holds the input progress, so
-    a stopped consumer resumes after the last finished batch."""
-    recs = logsrc.dedupe_records(log)
+def start_consumer(log: DataFrame, handler: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
+                   group_id: str, start: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+    """Consume a log as a group: store each new record's output once, then commit the positions.
+
+    ``start`` holds the group's positions (topic, partition, next_offset) before the stream's
+    first run; records before them are skipped, and it must stay the same over restarts. Each
+    batch writes what ``handler`` (records -> DataFrame with topic, partition and offset) makes of
+    its records to ``out/handled`` and only then commits the largest stored offset + 1 of each
+    partition; a batch that fails commits nothing. The checkpoint holds the input progress, so a
+    stopped consumer resumes after the last finished batch. Positions never move back, in
+    whatever order records arrive.
+    """
+    recs = logsrc.dedupe_records(log if start is None else offsets.unread(log, start).select(*log.columns))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         handled = handler(batch)
         write_batch(handled, f"{out}/handled", batch_id)
-        done = read_batches(batch.sparkSession, f"{out}/handled", handled.schema).where(F.col("batch") == batch_id)
-        positions = done.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-        write_batch(positions.select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset"),
-                    f"{out}/positions", batch_id)
+        done = read_batches(spark, f"{out}/handled", handled.schema, batch_id + 1, after=batch_id - 1)
+        stored = read_rows(spark, f"{out}/positions", POSITIONS_OUT, offsets.POSITION_KEY, before=batch_id)
+        moved = offsets.next_offsets(done, group_id).unionByName(stored) \
+            .groupBy(*offsets.POSITION_KEY).agg(F.max("next_offset").alias("next_offset"))
+        write_rows(moved, f"{out}/positions", batch_id, offsets.POSITION_KEY)
 
     return _writer(recs, checkpoint, "append", available_now).foreachBatch(emit).start()
 
@@ -334,10 +347,8 @@ POSITIONS_OUT = schemas.POSITIONS
 
 
 def read_positions(spark: SparkSession, out: str) -> DataFrame:
-    """The consumer's current positions: per partition, the one recorded by the latest batch."""
-    recorded = read_batches(spark, f"{out}/positions", POSITIONS_OUT)
-    return (recorded.groupBy("group_id", "topic", "partition")
-            .agg(F.max_by("next_offset", "batch").alias("next_offset")))
+    """The consumer's committed positions."""
+    return read_rows(spark, f"{out}/positions", POSITIONS_OUT, offsets.POSITION_KEY)
 
 
 def read_handled(spark: SparkSession, out: str) -> DataFrame:
@@ -346,6 +357,28 @@ def read_handled(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.max("previous_offset").alias("previous_offset")))
 
 
+KEY_COUNT_OUT = T.StructType([T.StructField("key", T.StringType()), T.StructField("cnt", T.LongType())])
+
+
+def start_key_count(log: DataFrame, selector: Column, out: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Live count of records by a key derived from their key and value.
+
+    Records whose derived key is null are not counted. Each batch writes the counts that changed.
+    """
+    recs = records.rekey(logsrc.dedupe_records(logsrc.record_columns(log)), selector)
+    counts = recs.groupBy(F.col("key").cast("string").alias("key")).agg(F.count(F.lit(1)).alias("cnt"))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_rows(batch, out, batch_id, ["key"])
+
+    return _writer(counts, checkpoint, "update", available_now).foreachBatch(emit).start()
+
+
+def read_key_count(spark: SparkSession, out: str) -> DataFrame:
+    return read_rows(spark, out, KEY_COUNT_OUT, ["key"])
+
+
 # ---------------------------------------------------------------- users and surveys
 
 USER_CHANGE_OUT = T.StructType([
@@ -365,7 +398,7 @@ def start_user_upsert(changes: DataFrame, out: str, checkpoint: str,
     latest = users.latest_changes(accepted)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/changes", batch_id)
+        write_rows(batch, f"{out}/changes", batch_id, ["id"])
 
     fold = _writer(latest, f"{checkpoint}/fold", "update", available_now).foreachBatch(emit).start()
     rej = _writer(rejected, f"{checkpoint}/rejected", "append", available_now).format("parquet").start(f"{out}/rejected")
@@ -374,7 +407,7 @@ def start_user_upsert(changes: DataFrame, out: str, checkpoint: str,
 
 def read_user_upsert(spark: SparkSession, replica: DataFrame, out: str) -> DataFrame:
     """The replica with every emitted change applied in change order."""
-    changes = read_batches(spark, f"{out}/changes", USER_CHANGE_OUT).drop("batch")
+    changes = read_rows(spark, f"{out}/changes", USER_CHANGE_OUT, ["id"])
     return users.current_rows(users.upsert(replica, changes))
 
 
@@ -398,13 +431,12 @@ def start_survey_tally(responses: DataFrame, options: DataFrame, out: str, check
     counts = answers.join(opts, surveys.OPTION_KEY).groupBy(*surveys.OPTION_KEY).agg(F.count(F.lit(1)).alias("votes"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        write_rows(batch, out, batch_id, surveys.OPTION_KEY)
 
     return _writer(counts, checkpoint, "update", available_now).foreachBatch(emit).start()
 
 
 def read_survey_tally(spark: SparkSession, options: DataFrame, out: str) -> DataFrame:
-    latest = (read_batches(spark, out, TALLY_OUT).groupBy(*surveys.OPTION_KEY)
-              .agg(F.max_by("votes", "batch").alias("votes")))
+    latest = read_rows(spark, out, TALLY_OUT, surveys.OPTION_KEY)
     return (options.select(*surveys.OPTION_KEY).distinct().join(latest, surveys.OPTION_KEY, "left")
             .select(*surveys.OPTION_KEY, F.coalesce("votes", F.lit(0)).cast("long").alias("votes")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same, rows_of
 from logloom.operators import offsets, records as rec, words
-from logloom.operators.numbering import offset_block, rank_in_order, with_time_blocks
+from logloom.operators.numbering import offset_block, rank_in_order, running_max, with_range_blocks
 from logloom.plans import log_queries, offset_queries, text_queries
 from logloom.plans.common import records
 from logloom.sources.tables import read_table
@@ -25,12 +25,28 @@ def test_rank_in_order_matches_row_number(spark):
     assert rows_of(ranked.select("g", "o", "tie", "rank")) == rows_of(want)
 
 
-def test_time_blocks_follow_time_order(spark, odd):
-    log = read_table(spark, odd, "log_records").dropDuplicates()
-    b = with_time_blocks(log, "ts", target_rows=500)
-    assert b.select("_tb").distinct().count() > 10
-    w = Window.orderBy("ts", "partition", "offset")
-    assert b.withColumn("p", F.lag("_tb").over(w)).where("p > _tb").count() == 0
+def test_range_blocks_split_a_busy_timestamp(spark):
+    # nine of ten records share one timestamp
+    rows = [(7 if i % 10 else i, i % 2, i) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "ts long, partition int, offset long")
+    order = ["ts", "partition", "offset"]
+    blocks = with_range_blocks(df, order, target_rows=500)
+    sizes = [r["count"] for r in blocks.groupBy("_block").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 500
+    assert blocks.withColumn("p", F.lag("_block").over(Window.orderBy(*order))).where("p > _block").count() == 0
+    ranked = rank_in_order(blocks, ["partition"], order, {"_b": F.col("_block")})
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("partition").orderBy(*order)).cast("long"))
+    assert rows_of(ranked.select(*df.columns, "rank")) == rows_of(want)
+    assert with_range_blocks(df.limit(0), order).count() == 0
+
+
+def test_running_max_over_blocks(spark):
+    rnd = random.Random(5)
+    rows = [(rnd.choice("ab"), i, i // 7, rnd.choice([None, rnd.randrange(10_000) + i])) for i in range(500)]
+    df = spark.createDataFrame(rows, "g string, o long, b long, v long")
+    got = running_max(df, ["g"], ["o"], "b", "v", "top")
+    want = df.withColumn("top", F.max("v").over(Window.partitionBy("g").orderBy("o")))
+    assert rows_of(got.select(*want.columns)) == rows_of(want)
 
 
 def test_small_blocks_running_counts(spark, odd):
@@ -47,8 +63,8 @@ def test_small_blocks_chunks_and_gaps(spark, odd):
 
 def test_small_blocks_consumer_lag(spark, odd):
     positions = offsets.committed_positions(read_table(spark, odd, "offset_commits"))
-    offs = rec.distinct_offsets(read_table(spark, odd, "log_records"))
-    assert_same(offsets.consumer_lag(offs, positions, block=16), odd, offset_queries.CONSUMER_LAG_SQL)
+    log = read_table(spark, odd, "log_records")
+    assert_same(offsets.consumer_lag(log, positions, block=16), odd, offset_queries.CONSUMER_LAG_SQL)
 
 
 def test_small_blocks_late_records_and_replay_runs(spark, odd):

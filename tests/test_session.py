@@ -17,4 +17,4 @@ def test_work_dirs_live_under_the_configured_checkpoint_folder(spark):
 def test_ship_package_is_idempotent(spark):
     session.ship_package(spark)
     session.ship_package(spark)
-    assert id(spark.sparkContext) in session._SHIPPED
+    assert spark.sparkContext.applicationId in session._SHIPPED

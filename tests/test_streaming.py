@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -75,26 +74,19 @@ def test_word_count_job_restart(spark, odd):
 
 def test_running_counts_restart(spark, odd):
     st = _two_phase(spark, _log_chunks(odd), schemas.LOG, jobs.start_running_counts)
-    assert_same(spark.read.parquet(st.out), odd, sq.STREAM_RUNNING_COUNTS_SQL)
+    assert_same(jobs.read_running_counts(spark, st.out), odd, sq.STREAM_RUNNING_COUNTS_SQL)
 
 
-def test_new_counts_of_a_frequent_word_leave_the_state_as_one_range():
-    class State:
-        exists, get = True, (5,)
-
-        def update(self, value):
-            self.get = value
-
-    state = State()
-    parts = iter([pd.DataFrame({"word": ["a"], "n": [10**12]}), pd.DataFrame({"word": ["a", "a"], "n": [1, 2]})])
-    rows = pd.concat(jobs._count_range(("a",), parts, state))
-    assert rows.values.tolist() == [["a", 6, 10**12 + 8]] and state.get == (10**12 + 8,)
+def test_new_counts_of_a_frequent_word_are_one_range(spark):
+    words = spark.createDataFrame([("a",)] * 3 + [("b",)], "word string")
+    totals = spark.createDataFrame([("a", 10**12), ("c", 1)], "word string, cnt long")
+    assert {tuple(r) for r in jobs.next_counts(words, totals).collect()} == {("a", 10**12 + 1, 10**12 + 3), ("b", 1, 1)}
 
 
 def test_running_counts_in_small_pieces(spark, odd, monkeypatch):
     monkeypatch.setattr(jobs, "RANGE_PIECE", 3)
     st = _two_phase(spark, _log_chunks(odd), schemas.LOG, jobs.start_running_counts)
-    assert_same(spark.read.parquet(st.out), odd, sq.STREAM_RUNNING_COUNTS_SQL)
+    assert_same(jobs.read_running_counts(spark, st.out), odd, sq.STREAM_RUNNING_COUNTS_SQL)
 
 
 def test_token_echo_restart(spark, odd):
