@@ -10,19 +10,23 @@ from logloom.llm.tables import stored
 def connected_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
     """``(node, component)`` for every node of ``links``; the component is its smallest node.
 
-    Each step points every node at its smallest neighbour, follows one more pointer, and
-    keeps only the links between different targets, so long chains shrink by half or more
-    per step. Only links and pointers move between machines; nothing is gathered in one
-    place. No links give an empty table. Links from a node to itself, repeated links and
-    links with a null end are ignored (a node known only from those has no row).
+    In each step every node points at the neighbour, or itself, with the lowest priority, follows
+    one more pointer, and only the links between different targets are kept. Priorities are
+    hashes that change with each step, so whatever the order of the ids, about three nodes of four
+    drop out of a chain; a star collapses at once. Only links and pointers move between machines;
+    nothing is gathered in one place. No links give an empty table. Links from a node to itself, repeated
+    links and links with a null end are ignored (a node known only from those has no row).
     """
     links = stored(links.select(F.col(left).alias("a"), F.col(right).alias("b"))
                    .filter("a <> b").distinct(), "links")
-    labels = None
+    labels, step = None, 0
     while labels is None or not links.isEmpty():
+        def ranked(node: str, salt: int = step):
+            return F.struct(F.xxhash64(F.lit(salt), node).alias("priority"), F.col(node).alias("node"))
+
         both = links.union(links.select("b", "a"))
-        nearest = both.groupBy("a").agg(F.min("b").alias("near")) \
-            .select(F.col("a").alias("node"), F.least("a", "near").alias("target"))
+        nearest = both.groupBy("a").agg(F.min(ranked("b")).alias("near")) \
+            .select(F.col("a").alias("node"), F.least(ranked("a"), "near")["node"].alias("target"))
         nearest = stored(nearest, "pointers")
         onward = nearest.select(F.col("node").alias("target"), F.col("target").alias("next"))
         pointers = stored(nearest.join(onward, "target")
@@ -30,11 +34,13 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
         if labels is None:
             labels = pointers.withColumnRenamed("target", "component")
         else:
-            step = pointers.select(F.col("node").alias("component"), "target")
-            labels = stored(labels.join(step, "component", "left")
+            moved = pointers.select(F.col("node").alias("component"), "target")
+            labels = stored(labels.join(moved, "component", "left")
                             .select("node", F.coalesce("target", "component").alias("component")), "labels")
         to_a = pointers.select(F.col("node").alias("a"), F.col("target").alias("ta"))
         to_b = pointers.select(F.col("node").alias("b"), F.col("target").alias("tb"))
         links = stored(links.join(to_a, "a").join(to_b, "b").filter("ta <> tb")
                        .select(F.col("ta").alias("a"), F.col("tb").alias("b")).distinct(), "links")
-    return labels
+        step += 1
+    smallest = labels.groupBy("component").agg(F.min("node").alias("least"))
+    return labels.join(smallest, "component").select("node", F.col("least").alias("component"))

@@ -4,10 +4,12 @@ The pages of a host share templates. Their element trees are merged into one sty
 which every node knows on how many different pages it stands, how its children are laid out there, and
 which texts it holds. A node that looks and reads the same on page after page says nothing
 about a page: its importance, from the entropy of its layouts and of its texts over the
-pages, is low, and the branch is removed from each page. Elements that HTML or their names mark
-as navigation, forms and the like need a higher importance. Where the tree cannot tell, as on
-small hosts, marked parts go only beside enough text with fewer marks, since a mark may stand
-on a wrapper around the whole page.
+pages, is low, and the branch is removed from each page. Only inside an article, repeated
+parts between others stay, such as the headings of a recipe.
+
+Comments and sidebars are as varied as articles, so the tree cannot tell them apart. Elements
+that HTML or their names mark as such go as well, unless hardly any text is left without
+them: then the mark stands on a wrapper around the whole page.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from logloom.session import ship_package
 #: Importance (0 to 1) below which a branch is removed, the part of it that layouts decide (the
 #: rest is the texts'), and the pages that a node must stand on to be judged.
 MIN_IMPORTANCE, LAYOUT_WEIGHT, MIN_PAGES = 0.25, 0.1, 8
-#: Factor on the importance of marked nodes, and the share of a page's text beside which more marked parts go.
-MARK_WEIGHT, ENOUGH_TEXT = 0.3, 0.2
+#: A mark counts as a wrapper's if less than this share of the text, and fewer characters, stand outside it.
+WRAPPED_SHARE, WRAPPED_CHARS = 0.2, 40
 
 #: Elements whose content is no text of the page.
 SILENT = {"script", "style", "template", "noscript", "iframe", "object", "svg", "math", "canvas", "head", "title", "textarea",
@@ -182,8 +184,7 @@ def judged_nodes(pages: DataFrame, host: Column) -> DataFrame:
     content = 1 - F.try_divide("spread", F.col("texts") * F.log("texts"))
     layout = 1 - F.try_divide("laid_out", F.col("layouts") * F.log("layouts"))
     importance = (1 - LAYOUT_WEIGHT) * content + LAYOUT_WEIGHT * F.coalesce(layout, F.lit(0.0))
-    kept = F.when(importance < MIN_IMPORTANCE, False) \
-        .when(~F.col("marked") | (importance * MARK_WEIGHT >= MIN_IMPORTANCE), True)
+    kept = F.when(importance < MIN_IMPORTANCE, False).when(~F.col("marked"), True)
     return nodes.filter(F.col("texts") >= MIN_PAGES) \
         .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("path", kept.alias("kept")))).alias("nodes"))
 
@@ -202,14 +203,21 @@ def _kept(path: str, nodes: dict[str, bool | None]) -> bool | None:
 
 
 def _main_blocks(blocks: list[Block], nodes: dict[str, bool | None]) -> list[Block]:
-    if any(b.main for b in blocks):
+    inside = any(b.main for b in blocks)
+    if inside:
         blocks = [b for b in blocks if b.main]
-    left = [(b, kept) for b in blocks if (kept := _kept(b.path, nodes)) is not False]
-    enough = ENOUGH_TEXT * sum(len(b.text) for b, _ in left)
+    words = [_kept(b.path, nodes) for b in blocks]
+    least = min(WRAPPED_SHARE * sum(len(b.text) for b, kept in zip(blocks, words) if kept is not False), WRAPPED_CHARS)
     marks = 0
-    while sum(len(b.text) for b, kept in left if kept or b.framed <= marks) < enough:
+    while True:
+        chosen = [i for i, (b, kept) in enumerate(zip(blocks, words)) if kept or kept is None and b.framed <= marks]
+        if sum(len(blocks[i].text) for i in chosen) >= least:
+            break
         marks += 1
-    return [b for b, kept in left if kept or b.framed <= marks]
+    if inside and chosen:
+        between = range(chosen[0], chosen[-1])
+        chosen = sorted({*chosen, *(i for i in between if blocks[i].framed <= marks)})
+    return [blocks[i] for i in chosen]
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

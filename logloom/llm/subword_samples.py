@@ -18,9 +18,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from logloom.llm.words import mix, power_tables
 from logloom.session import ship_package
@@ -28,11 +28,12 @@ from logloom.session import ship_package
 #: Segmentations per text.
 SAMPLES = 2
 #: Characters that one numpy pass takes together; a longer text is a pass of its own.
-PASS_CHARS = 1 << 20
+PASS_CHARS = 1 << 21
 
 _MARK = 0x2581  # stands for a space in pieces
 _LITERAL_MARK = 0x110000  # the same character in a text, which only bytes can spell
 _NOTHING = 1e-12  # a probability that rounding may leave where there is none
+_PLACE_SHIFT = 43
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,9 +41,10 @@ class Vocabulary(NamedTuple):
     hashes: np.ndarray  #: sorted hashes of the pieces
     ids: np.ndarray
     scores: np.ndarray  #: log-probabilities
-    likely: np.ndarray  #: by a hash's upper bits, whether there may be such a piece
+    place: np.ndarray  #: by a hash's upper bits, where a piece with them is; -1 for none
     longest: int
     bytes: np.ndarray  #: the ids of the 256 byte pieces
+    spelling: list[bytes]  #: by id, the text that a piece stands for
     rare: float  #: score of a character that is spelled in bytes
 
 
@@ -93,56 +95,64 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     end = np.cumsum(lengths)
     hashes = _between(_running(_codes("".join(pieces))), end - lengths, end)
     order = np.argsort(hashes)
-    likely = np.zeros(1 << 21, bool)
-    likely[(hashes >> np.uint64(43)).astype(np.int64)] = True
-    return Vocabulary(hashes[order], np.array(ids, np.int32)[order], scores[order], likely, int(lengths.max()),
-                      np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]), float(scores.min()) - 2)
+    in_bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+    spelling = [b""] * model.get_piece_size()
+    for i, piece in [*zip(ids, (p.replace(mark, " ").encode() for p in pieces)), *zip(in_bytes, (bytes([b]) for b in range(256)))]:
+        spelling[i] = piece
+    place = np.full(1 << (64 - _PLACE_SHIFT), -1, np.int32)
+    place[(hashes[order] >> np.uint64(_PLACE_SHIFT)).astype(np.int64)] = np.arange(len(order))
+    return Vocabulary(hashes[order], np.array(ids, np.int32)[order], scores[order], place, int(lengths.max()),
+                      in_bytes, spelling, float(scores.min()) - 2)
 
 
 def _lattice(codes: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary) -> Lattice:
     """``codes`` are distinct words of ``sizes`` end to end."""
     total, n, longest = _running(codes), len(codes), vocabulary.longest
     left = (np.repeat(np.cumsum(sizes), sizes) - np.arange(n)).astype(np.int32)
-    # by position and length, long pieces first; log-probabilities, -inf for none
-    score = np.full((n, longest), -np.inf, np.float32)
-    piece = np.empty((n, longest), np.int32)
+    # by position and length, long pieces first: the piece's place in the vocabulary
+    found = np.full((n, longest), -1, np.int32)
     begin = np.arange(n)
-    for length in range(1, longest + 1):
+    inverse = power_tables(n + 1)[1][:n] * _SPREAD
+    for length in range(1, min(longest, int(left.max()) if n else 0) + 1):
         begin = begin[left[begin] >= length] if length > 1 else begin
-        hashes = _between(total, begin, begin + length)
-        maybe = np.flatnonzero(vocabulary.likely[(hashes >> np.uint64(43)).astype(np.int64)])
-        place = np.minimum(np.searchsorted(vocabulary.hashes, hashes[maybe]), len(vocabulary.hashes) - 1)
-        hit = vocabulary.hashes[place] == hashes[maybe]
-        at, place = begin[maybe[hit]], place[hit]
-        score[at, longest - length] = vocabulary.scores[place]
-        piece[at, longest - length] = vocabulary.ids[place]
-    lone = np.flatnonzero(score[:, -1] == -np.inf)
-    score[lone, -1] = vocabulary.rare
-    piece[lone, -1] = -codes[lone] - 1
+        hashes = ((total[length:] - total[:-length]) * inverse[:n + 1 - length])[begin]
+        place = vocabulary.place[(hashes >> np.uint64(_PLACE_SHIFT)).astype(np.int64)]
+        maybe = np.flatnonzero(place >= 0)
+        hashes, place = hashes[maybe], place[maybe]
+        other = np.flatnonzero(vocabulary.hashes[place] != hashes)  # the bucket's second piece, or none
+        place[other] = np.minimum(np.searchsorted(vocabulary.hashes, hashes[other]), len(vocabulary.hashes) - 1)
+        hit = np.flatnonzero(vocabulary.hashes[place] == hashes)
+        found[begin[maybe[hit]], longest - length] = place[hit]
+    lone = np.flatnonzero(found[:, -1] < 0)
+    found[lone, -1] = len(vocabulary.ids)  # spelled in bytes
+    edge = np.flatnonzero(found.reshape(-1) >= 0)
+    at, length = edge // longest, longest - edge % longest
+    place = found.reshape(-1)[edge]
+    score = np.append(vocabulary.scores, vocabulary.rare)[place]
+    piece = np.append(vocabulary.ids, 0)[place]
+    raw = np.flatnonzero(place == len(vocabulary.ids))
+    piece[raw] = -codes[at[raw]] - 1
+    first = np.zeros(n + 1, np.int64)
+    np.cumsum(np.bincount(at, minlength=n), out=first[1:])
     # total probability of all ways from a position to its word's end, last positions first
-    beyond = np.zeros(n + longest + 1)
+    beyond = np.zeros(n + 1)
+    goal = np.where(length == left[at], n, at + length)  # what follows a word belongs to the next
     order = np.argsort(left, kind="stable")
     steps = np.searchsorted(left[order], np.arange(1, (int(left.max()) if n else 0) + 2))
-    for t, (a, b) in enumerate(zip(steps[:-1], steps[1:]), 1):
-        at, width = order[a:b], min(t, longest)
-        value = score[at, longest - width:].astype(np.float64)
-        if width > 1 or t > 1:
-            after = beyond[at[:, None] + np.arange(width, 0, -1)]
-            if t <= longest:
-                after[:, 0] = 0.0  # the word ends here; what follows belongs to the next
-            value += after
-        top = value.max(axis=1)
-        beyond[at] = top + np.log(np.exp(value - top[:, None]).sum(axis=1))
-    at, column = np.nonzero(score > -np.inf)
-    length = longest - column
-    after = np.where(length == left[at], 0.0, beyond[at + length])
-    log_share = score[at, column] + after - beyond[at]
-    first = np.zeros(n + 1, np.int64)
-    np.cumsum(np.bincount(at, minlength=n), out=first[1:])
+    choices = np.diff(first)[order]
+    opens = np.cumsum(choices) - choices
+    ordered = np.arange(len(edge)) + np.repeat(first[order] - opens, choices)
+    ordered_score, ordered_goal = score[ordered], goal[ordered]
+    for a, b in zip(steps[:-1], steps[1:]):
+        here = slice(opens[a], opens[b - 1] + choices[b - 1])
+        value, cuts = ordered_score[here] + beyond[ordered_goal[here]], opens[a:b] - opens[a]
+        top = np.maximum.reduceat(value, cuts)
+        beyond[order[a:b]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, choices[a:b])), cuts))
+    log_share = score + beyond[goal] - beyond[at]
     running = np.cumsum(np.exp(log_share))
     up_to = running - np.concatenate([[0.0], running])[first[at]]
     up_to[first[1:] - 1] = 2.0  # the last piece takes what rounding leaves
-    return Lattice(first, length, piece[at, column], log_share, up_to)
+    return Lattice(first, length, piece, log_share, up_to)
 
 
 def _uniform(seed: np.ndarray) -> np.ndarray:
@@ -275,29 +285,34 @@ def _search(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, samples
             number[w] += kept
             one.add(lattice, joined, number, top, t, used)
             a = b
-    return [[_sample(one, s, lattice, vocabulary) for s in range(len(one.edges))]
+    return [_samples(one, lattice, vocabulary)
             or [{"pieces": np.zeros(0, np.int32), "log_probability": 0.0, "log_inclusion": 0.0}] for one in search]
 
 
-def _sample(one: _Text, s: int, lattice: Lattice, vocabulary: Vocabulary) -> dict:
-    pieces = lattice.piece[one.edges[s]]
-    raw = np.flatnonzero(pieces < 0)
-    if len(raw):
-        distinct, place = np.unique(pieces[raw], return_inverse=True)
-        spelled = [vocabulary.bytes[list(chr(_MARK if -p - 1 == _LITERAL_MARK else -p - 1).encode("utf-8", "surrogatepass"))]
-                   for p in distinct.tolist()]
-        sizes = np.ones(len(pieces), np.int64)
-        sizes[raw] = np.array([len(x) for x in spelled])[place]
-        at = np.cumsum(sizes) - sizes
-        pieces = np.repeat(pieces, sizes)
-        for i, x in enumerate(spelled):
-            where = at[raw[place == i]]
-            for j, piece in enumerate(x):
-                pieces[where + j] = piece
-    log_p = float(lattice.log_share[one.edges[s]].sum())
-    over = log_p - one.best()[0]  # the best value left out is the bar that a sample had to pass
-    inclusion = 0.0 if over > 30 else over if over < -30 else float(np.log(-np.expm1(-np.exp(over))))
-    return {"pieces": pieces.astype(np.int32), "log_probability": log_p, "log_inclusion": inclusion}
+def _spelled(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """``pieces`` with those for the bytes of each character that has none of its own."""
+    raw = pieces < 0
+    if not raw.any():
+        return pieces
+    codes = (-pieces[raw] - 1).astype(np.uint32)
+    codes[codes == _LITERAL_MARK] = _MARK
+    spelled = codes.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+    sizes = np.ones(len(pieces), np.int64)
+    sizes[raw] = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+    out = np.repeat(pieces, sizes)
+    out[out < 0] = vocabulary.bytes[np.frombuffer(spelled, np.uint8)]
+    return out
+
+
+def _samples(one: _Text, lattice: Lattice, vocabulary: Vocabulary) -> list[dict]:
+    found, bar = [], one.best()[0]  # the best value left out is the bar that a sample had to pass
+    for edges in one.edges:
+        log_p = float(lattice.log_share[edges].sum())
+        over = log_p - bar
+        inclusion = 0.0 if over > 30 else over if over < -30 else float(np.log(-np.expm1(-np.exp(over))))
+        found.append({"pieces": _spelled(lattice.piece[edges], vocabulary).astype(np.int32),
+                      "log_probability": log_p, "log_inclusion": inclusion})
+    return found
 
 
 def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES,
@@ -339,17 +354,18 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, samples:
         batches, "doc_id long, sample int, pieces array<int>, log_probability double, log_inclusion double")
 
 
-def decode(samples: DataFrame, model_file: str) -> DataFrame:
-    """``samples`` with the ``text`` that its ``pieces`` spell; null pieces give null.
-
-    The model file must be readable on every executor.
-    """
-    from sentencepiece import SentencePieceProcessor
-
-    @F.pandas_udf("string")
-    def spelled(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = SentencePieceProcessor(model_file=model_file)
-        for pieces in parts:
-            yield pieces.map(lambda p: None if p is None else model.decode(p.tolist()))
+def decode(samples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``samples`` with the ``text`` that its ``pieces`` spell; null pieces give null."""
+    ship_package(samples.sparkSession)
 
-    return samples.withColumn("text", spelled("pieces"))
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling = pa.array(vocabulary.spelling, pa.binary())
+        for part in parts:
+            pieces = part.column("pieces")
+            ends = np.concatenate([[0], np.cumsum(pieces.value_lengths().fill_null(0).to_numpy())]).astype(np.int32)
+            spelled = pc.binary_join(pa.ListArray.from_arrays(ends, spelling.take(pieces.flatten())), b"")
+            text = pc.binary_replace_slice(spelled, 0, 1, b"").cast(pa.string())  # without the space before the first word
+            yield pa.RecordBatch.from_arrays([*part.columns, pc.if_else(pieces.is_valid(), text, None)],
+                                             names=[*part.schema.names, "text"])
+
+    return samples.mapInArrow(batches, T.StructType([*samples.schema.fields, T.StructField("text", T.StringType())]))

@@ -82,7 +82,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, min_revisit_by
         _line("WARC-Record-ID", F.when(first, page).otherwise(
             F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(":"), F.col("chunk_no"), F.lit(">")))),
         _line("WARC-Date", captured_at),
-        _line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")),
+        _line("WARC-Target-URI", F.replace(F.regexp_replace("url", r"[\x00-\x20]", "%20"), F.lit(VERSION), F.lit("WARC/1%2E1"))),
         _line("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("digest")))),
         _line("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">"))),

@@ -15,7 +15,8 @@ from logloom.llm.queries import URL_RULES, chat_example_digests
 def test_archives_give_back_every_payload(spark, tmp_path, monkeypatch, chunk_bytes):
     monkeypatch.setattr(warc_archive, "CHUNK_BYTES", chunk_bytes)
     pages = ["<p>é梦</p>", None, "", "<p>é梦</p>", "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nb", "ends in WARC/1.1", "x" * 200, "\r\n\r\n"]
-    rows = [(i, "http://a.b/\r\nX: y", p, "z") for i, p in enumerate(pages)]
+    urls = ["http://a.b/\r\nX: y", "http://a.b/WARC/1.1", "http://a.b/\r\nWARC/1.1\r\nWARC-Type: revisit\r\n\r\n"]  # made up to look like headers
+    rows = [(i, urls[i % 3], p, "z") for i, p in enumerate(pages)]
     warc_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string, digest string"),
                                 str(tmp_path / "w"), "2026-01-01T00:00:00Z")
     chunks = warc_archive.read_chunks(spark, str(tmp_path / "w")).cache()
@@ -68,6 +69,27 @@ def test_marks_on_a_wrapper_do_not_empty_a_page(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Story {i % 100} was told and heard {i % 100} times" for i, _, _ in rows}
 
 
+def test_comments_and_sidebars_go_however_varied_and_long(spark):
+    # made-up pages: every text is unique to its page
+    def page(i: int, body: str) -> str:
+        return body.format(story=f"<h1>Tale {i}</h1><p>It was told {i} times and will be told again</p>",
+                           comments="<section class=comments>" + f"<p>reader {i} wrote {i * 7} words</p>" * 40 + "</section>",
+                           aside=f"<div class=sidebar><p>see also {i * 3} and {i * 5}</p></div>")
+
+    bodies = ["<article>{story}{comments}</article>{aside}", "<div>{story}</div>{comments}{aside}"]
+    rows = [(1000 * k + i, f"http://{'large' if i < 20 else f'small{i}'}.{k}/{i}", page(i, b)) for k, b in enumerate(bodies) for i in range(23)]
+    found = site_style.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} \
+        == {n: f"Tale {n % 1000}\n\nIt was told {n % 1000} times and will be told again" for n, _, _ in rows}
+
+
+def test_headings_that_every_article_has_stay(spark):
+    page = "<nav>Home</nav><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>{0} eggs and {1} spoons of flour</p></article>"
+    rows = [(i, f"http://cook.example/{i}", page.format(i, i * i)) for i in range(30)]
+    found = site_style.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {f"Dish {i}\n\nIngredients\n\n{i} eggs and {i * i} spoons of flour" for i in range(30)}
+
+
 def test_rules_and_learned_templates_judge_urls(spark):
     urls = ["http://A.example.NET/en/1?x", "https://b.net#f", "http://net/a", "http://x.example.com/de/", "http://x.org/fr/a", "http://xnet/a",
             None, "no host", "http://", "http://x.example.com/dee/"]

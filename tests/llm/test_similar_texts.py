@@ -11,7 +11,9 @@ import numpy as np
 from logloom.llm import embedding_duplicates as vectors
 from logloom.llm import line_duplicates as lines
 from logloom.llm import near_duplicates as docs
+from logloom.llm import components
 from logloom.llm.components import connected_components
+from logloom.llm.tables import stored
 
 
 def groups(ids, linked) -> dict:
@@ -46,6 +48,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_a_long_ascending_chain_needs_few_steps(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    chain = spark.range(10_000).selectExpr("id a", "id + 1 b")
+    assert {r.component for r in components.connected_components(chain).collect()} == {0}
+    assert written.count("links") < 20
+
+
 def test_document_groups_match_brute_force(spark):
     rng = random.Random(3)
     bases = [[f"b{b}x{i}" for i in range(rng.randrange(60, 300))] for b in range(6)]
