@@ -78,3 +78,9 @@ def fold_counts(changelog: DataFrame) -> DataFrame:
     """Current count per word: the latest record by (ts, partition, offset); null deletes."""
     return latest_by_key(changelog, "word", ["ts", "partition", "offset"], values=["cnt"],
                          delete_when_null="cnt")
+
+
+def count_corrections(counts: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(word, stored_cnt, cnt)`` for every word whose stored count is not the true one; null means no count."""
+    both = counts.join(stored.withColumnRenamed("cnt", "stored_cnt"), "word", "full_outer")
+    return both.where(~F.col("cnt").eqNullSafe(F.col("stored_cnt"))).select("word", "stored_cnt", "cnt")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 USER_COLUMNS = ["id", "username", "age"]
@@ -111,6 +111,22 @@ def as_records(users: DataFrame) -> DataFrame:
                         F.to_json(F.struct(*USER_COLUMNS)).alias("value"))
 
 
+def history(changes: DataFrame) -> DataFrame:
+    """Every state of every user with the time it held; ``valid_to`` is null while it still does.
+
+    Of changes at the same instant the last one counts. A change that repeats the state before it
+    starts no new period.
+    """
+    latest = F.max_by(F.struct("username", "age", F.coalesce("deleted", F.lit(False)).alias("deleted")), "update_id")
+    instants = changes.groupBy("id", "updated_at").agg(latest.alias("_s"))
+    state = F.when(~F.col("_s.deleted"), F.struct("_s.username", "_s.age"))  # null while the user is absent
+    order = Window.partitionBy("id").orderBy("updated_at")
+    return (instants.select("id", "updated_at", state.alias("state")).withColumn("before", F.lag("state").over(order))
+            .where(~F.col("state").eqNullSafe(F.col("before")))
+            .withColumn("valid_to", F.lead("updated_at").over(order)).where("state is not null")
+            .select("id", "state.username", "state.age", F.col("updated_at").alias("valid_from"), "valid_to"))
+
+
 def change_records(changes: DataFrame) -> DataFrame:
     """Changes as keyed records, once each: a deletion has no value, so that readers drop the key."""
     value = F.when(~F.coalesce(F.col("deleted"), F.lit(False)), F.to_json(F.struct(*USER_COLUMNS)))

@@ -24,6 +24,19 @@ def word_count(records: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def trending_words(records: DataFrame, top: int = 10) -> DataFrame:
+    """For each UTC day, the ``top`` words whose counts rose most over the day before; ties by word."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    counts = (explode_tokens(records.withColumn("day", day), keep=["day"])
+              .groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt")))
+    before = counts.select(F.date_add("day", 1).alias("day"), "word", F.col("cnt").alias("_before"))
+    rose = (counts.join(before, ["day", "word"], "left").withColumn("previous_cnt", F.coalesce("_before", F.lit(0)))
+            .where("cnt > previous_cnt"))
+    order = Window.partitionBy("day").orderBy(F.desc(F.col("cnt") - F.col("previous_cnt")), "word")
+    return (rose.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("day", "rank", "word", "cnt", "previous_cnt"))
+
+
 def running_counts(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     """Every occurrence with its word's running count in (partition, offset, pos) order.
 

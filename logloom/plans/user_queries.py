@@ -39,6 +39,15 @@ USERS_CURRENT_SQL = f"""
 SELECT id, username, age, updated_at FROM ({LATEST_USER_CHANGES_SQL}) WHERE NOT deleted
 """
 
+USERS_HISTORY_SQL = """
+WITH i AS (SELECT * FROM (SELECT DISTINCT * FROM user_updates)
+           QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY update_id DESC) = 1),
+s AS (SELECT id, updated_at, CASE WHEN NOT coalesce(deleted, false) THEN {'username': username, 'age': age} END AS state FROM i),
+c AS (SELECT * FROM s QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY updated_at)),
+v AS (SELECT *, lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to FROM c)
+SELECT id, state.username, state.age, updated_at AS valid_from, valid_to FROM v WHERE state IS NOT NULL
+"""
+
 USERS_APPLY_UPDATES_SQL = f"""
 WITH c AS ({LATEST_USER_CHANGES_SQL})
 SELECT id, username, age FROM c WHERE NOT deleted
@@ -139,3 +148,8 @@ def users_publish_changes_job(spark: SparkSession, base_dir: str, partitions: in
     target = new_work_dir(spark, "users-topic")
     write_log(topic, target)
     return read_path(spark, target, topic.schema).select("update_id", "partition", "offset", "key", "value")
+
+
+def users_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of every user and the time it held, from the change feed."""
+    return users.history(read_table(spark, base_dir, "user_updates"))
