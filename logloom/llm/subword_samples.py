@@ -28,7 +28,7 @@ from logloom.session import ship_package
 #: Segmentations per text.
 SAMPLES = 2
 #: Characters that one numpy pass takes together; a longer text is a pass of its own.
-PASS_CHARS = 1 << 21
+PASS_CHARS = 1 << 20
 
 _MARK = 0x2581  # stands for a space in pieces
 _LITERAL_MARK = 0x110000  # the same character in a text, which only bytes can spell
@@ -315,6 +315,14 @@ def _samples(one: _Text, lattice: Lattice, vocabulary: Vocabulary) -> list[dict]
     return found
 
 
+def _texts(pieces: pa.ListArray, spelling: pa.Array) -> pa.Array:
+    """What each list of piece ids spells."""
+    ends = np.concatenate([[0], np.cumsum(pieces.value_lengths().fill_null(0).to_numpy())]).astype(np.int32)
+    spelled = pc.binary_join(pa.ListArray.from_arrays(ends, spelling.take(pieces.flatten())), b"")
+    text = pc.binary_replace_slice(spelled, 0, 1, b"")  # without the space before the first word
+    return pc.if_else(pieces.is_valid(), text.cast(pa.string()), None)
+
+
 def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, samples: int = SAMPLES,
                          key: Column | None = None) -> DataFrame:
     """Up to ``samples`` distinct segmentations of every whole text, one row each.
@@ -323,14 +331,17 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, samples:
     draws (the id by default), so a row gets the same result wherever and beside whatever it
     is processed. Returns ``doc_id``, ``sample`` (from 0, by falling perturbed value),
     ``pieces`` (ids; characters without a piece are spelled in bytes), ``log_probability`` and
-    ``log_inclusion``, the log-probability that a sample of this size holds the segmentation.
+    ``log_inclusion``, the log-probability that a sample of this size holds the segmentation, and
+    ``decodes``, whether the pieces spell exactly the text again.
     A text with fewer segmentations has fewer rows. A null or empty text has one, without pieces.
     """
     ship_package(documents.sparkSession)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling = pa.array(vocabulary.spelling, pa.binary())
         for part in parts:
-            texts = part.column(1).fill_null("").to_pylist()
+            texts = part.column(1).fill_null("")
+            whole, texts = texts, texts.to_pylist()
             seeds = mix(part.column(2).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
             start = 0
             while start < len(texts):
@@ -342,16 +353,17 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, samples:
                 owner = np.repeat(np.arange(start, stop), [len(x) for x in found])
                 flat = [x for one in found for x in one]
                 ends = np.concatenate([[0], np.cumsum([len(x["pieces"]) for x in flat])]).astype(np.int32)
+                pieces, owner = pa.ListArray.from_arrays(ends, np.concatenate([x["pieces"] for x in flat])), pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(owner)), pa.array([s for one in found for s in range(len(one))], pa.int32()),
-                     pa.ListArray.from_arrays(ends, np.concatenate([x["pieces"] for x in flat])),
-                     pa.array([x["log_probability"] for x in flat]), pa.array([x["log_inclusion"] for x in flat])],
-                    names=["doc_id", "sample", "pieces", "log_probability", "log_inclusion"])
+                    [part.column(0).take(owner), pa.array([s for one in found for s in range(len(one))], pa.int32()), pieces,
+                     pa.array([x["log_probability"] for x in flat]), pa.array([x["log_inclusion"] for x in flat]),
+                     pc.equal(_texts(pieces, spelling), whole.take(owner))],
+                    names=["doc_id", "sample", "pieces", "log_probability", "log_inclusion", "decodes"])
                 start = stop
 
     seed = F.xxhash64("doc_id") if key is None else F.xxhash64(key)
     return documents.select("doc_id", "text", seed.alias("seed")).mapInArrow(
-        batches, "doc_id long, sample int, pieces array<int>, log_probability double, log_inclusion double")
+        batches, "doc_id long, sample int, pieces array<int>, log_probability double, log_inclusion double, decodes boolean")
 
 
 def decode(samples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -361,11 +373,8 @@ def decode(samples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelling = pa.array(vocabulary.spelling, pa.binary())
         for part in parts:
-            pieces = part.column("pieces")
-            ends = np.concatenate([[0], np.cumsum(pieces.value_lengths().fill_null(0).to_numpy())]).astype(np.int32)
-            spelled = pc.binary_join(pa.ListArray.from_arrays(ends, spelling.take(pieces.flatten())), b"")
-            text = pc.binary_replace_slice(spelled, 0, 1, b"").cast(pa.string())  # without the space before the first word
-            yield pa.RecordBatch.from_arrays([*part.columns, pc.if_else(pieces.is_valid(), text, None)],
+            text = _texts(part.column("pieces"), spelling)
+            yield pa.RecordBatch.from_arrays([*part.columns, text],
                                              names=[*part.schema.names, "text"])
 
     return samples.mapInArrow(batches, T.StructType([*samples.schema.fields, T.StructField("text", T.StringType())]))

@@ -100,6 +100,7 @@ def test_segmentations_decode_to_the_text_and_differ(spark, model_file):
     frame = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, sample int")
     samples = subword_samples.sample_segmentations(frame, vocabulary, 4)
     rows = subword_samples.decode(samples, vocabulary).collect()
+    assert all(r.decodes for r in rows)
     assert all(r.text == (texts[r.doc_id] or "") for r in rows)
     assert len({(r.doc_id, tuple(r.pieces)) for r in rows}) == len(rows)
     assert all(r.log_inclusion <= 1e-9 for r in rows)
