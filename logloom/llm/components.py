@@ -43,4 +43,4 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
                        .select(F.col("ta").alias("a"), F.col("tb").alias("b")).distinct(), "links")
         step += 1
     smallest = labels.groupBy("component").agg(F.min("node").alias("least"))
-    return labels.join(smallest, "component").select("node", F.col("least").alias("component"))
+    return stored(labels.join(smallest, "component").select("node", F.col("least").alias("component")), "components")
