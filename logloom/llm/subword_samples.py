@@ -9,7 +9,8 @@ best at once, from the part's total probability. The open part with the highest
 holds the next segmentation.
 
 Pieces never reach over the beginning of a word, so the lattice is built once for each
-distinct word of a pass, and numpy walks all words of a pass together.
+distinct word of a pass, and numpy walks all words of a pass together. A task keeps the
+lattices of the words that it saw first, most frequent ones among them, for its later passes.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from logloom.session import ship_package
 SAMPLES = 2
 #: Characters that one numpy pass takes together; a longer text is a pass of its own.
 PASS_CHARS = 1 << 20
+#: Characters of distinct words whose lattices a task keeps, about 100 bytes each.
+KEPT_CHARS = 3 << 19
 
 _MARK = 0x2581  # stands for a space in pieces
 _LITERAL_MARK = 0x110000  # the same character in a text, which only bytes can spell
@@ -42,6 +45,7 @@ class Vocabulary(NamedTuple):
     ids: np.ndarray
     scores: np.ndarray  #: log-probabilities
     place: np.ndarray  #: by a hash's upper bits, where a piece with them is; -1 for none
+    opens: np.ndarray  #: by the same bits, whether longer pieces may begin so
     longest: int
     bytes: np.ndarray  #: the ids of the 256 byte pieces
     spelling: list[bytes]  #: by id, the text that a piece stands for
@@ -93,7 +97,8 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         scores -= np.log(np.exp(scores).sum())
     lengths = np.array([len(p) for p in pieces])
     end = np.cumsum(lengths)
-    hashes = _between(_running(_codes("".join(pieces))), end - lengths, end)
+    total = _running(_codes("".join(pieces)))
+    hashes = _between(total, end - lengths, end)
     order = np.argsort(hashes)
     in_bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
     spelling = [b""] * model.get_piece_size()
@@ -101,7 +106,11 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         spelling[i] = piece
     place = np.full(1 << (64 - _PLACE_SHIFT), -1, np.int32)
     place[(hashes[order] >> np.uint64(_PLACE_SHIFT)).astype(np.int64)] = np.arange(len(order))
-    return Vocabulary(hashes[order], np.array(ids, np.int32)[order], scores[order], place, int(lengths.max()),
+    opens = np.zeros(len(place), bool)
+    for length in range(1, int(lengths.max())):
+        begin = (end - lengths)[lengths > length]
+        opens[(_between(total, begin, begin + length) >> np.uint64(_PLACE_SHIFT)).astype(np.int64)] = True
+    return Vocabulary(hashes[order], np.array(ids, np.int32)[order], scores[order], place, opens, int(lengths.max()),
                       in_bytes, spelling, float(scores.min()) - 2)
 
 
@@ -114,45 +123,90 @@ def _lattice(codes: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary) -> La
     begin = np.arange(n)
     inverse = power_tables(n + 1)[1][:n] * _SPREAD
     for length in range(1, min(longest, int(left.max()) if n else 0) + 1):
-        begin = begin[left[begin] >= length] if length > 1 else begin
-        hashes = ((total[length:] - total[:-length]) * inverse[:n + 1 - length])[begin]
-        place = vocabulary.place[(hashes >> np.uint64(_PLACE_SHIFT)).astype(np.int64)]
+        hashes = (total[begin + length] - total[begin]) * inverse[begin]
+        bucket = (hashes >> np.uint64(_PLACE_SHIFT)).astype(np.int64)
+        place = vocabulary.place[bucket]
         maybe = np.flatnonzero(place >= 0)
-        hashes, place = hashes[maybe], place[maybe]
+        hashes, place, at = hashes[maybe], place[maybe], begin[maybe]
+        begin = begin[vocabulary.opens[bucket] & (left[begin] > length)]
         other = np.flatnonzero(vocabulary.hashes[place] != hashes)  # the bucket's second piece, or none
         place[other] = np.minimum(np.searchsorted(vocabulary.hashes, hashes[other]), len(vocabulary.hashes) - 1)
         hit = np.flatnonzero(vocabulary.hashes[place] == hashes)
-        found[begin[maybe[hit]], longest - length] = place[hit]
+        found[at[hit], longest - length] = place[hit]
     lone = np.flatnonzero(found[:, -1] < 0)
     found[lone, -1] = len(vocabulary.ids)  # spelled in bytes
     edge = np.flatnonzero(found.reshape(-1) >= 0)
-    at, length = edge // longest, longest - edge % longest
+    choices = np.count_nonzero(found >= 0, axis=1)
+    at = np.repeat(np.arange(n), choices)
+    length = (at + 1) * longest - edge
     place = found.reshape(-1)[edge]
     score = np.append(vocabulary.scores, vocabulary.rare)[place]
     piece = np.append(vocabulary.ids, 0)[place]
     raw = np.flatnonzero(place == len(vocabulary.ids))
     piece[raw] = -codes[at[raw]] - 1
     first = np.zeros(n + 1, np.int64)
-    np.cumsum(np.bincount(at, minlength=n), out=first[1:])
+    np.cumsum(choices, out=first[1:])
     # total probability of all ways from a position to its word's end, last positions first
     beyond = np.zeros(n + 1)
     goal = np.where(length == left[at], n, at + length)  # what follows a word belongs to the next
-    order = np.argsort(left, kind="stable")
+    order = np.argsort(left.astype(np.uint16) if left.max(initial=0) < 1 << 16 else left, kind="stable")
     steps = np.searchsorted(left[order], np.arange(1, (int(left.max()) if n else 0) + 2))
-    choices = np.diff(first)[order]
-    opens = np.cumsum(choices) - choices
-    ordered = np.arange(len(edge)) + np.repeat(first[order] - opens, choices)
+    sizes = choices[order]
+    opens = np.cumsum(sizes) - sizes
+    ordered = np.arange(len(edge)) + np.repeat(first[order] - opens, sizes)
     ordered_score, ordered_goal = score[ordered], goal[ordered]
     for a, b in zip(steps[:-1], steps[1:]):
-        here = slice(opens[a], opens[b - 1] + choices[b - 1])
+        here = slice(opens[a], opens[b - 1] + sizes[b - 1])
         value, cuts = ordered_score[here] + beyond[ordered_goal[here]], opens[a:b] - opens[a]
         top = np.maximum.reduceat(value, cuts)
-        beyond[order[a:b]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, choices[a:b])), cuts))
+        beyond[order[a:b]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes[a:b])), cuts))
     log_share = score + beyond[goal] - beyond[at]
-    running = np.cumsum(np.exp(log_share))
-    up_to = running - np.concatenate([[0.0], running])[first[at]]
+    up_to, rank, more = np.exp(log_share), 1, np.flatnonzero(choices > 1)
+    while len(more):  # summed up by position, so that the other words of a pass change nothing
+        up_to[first[more] + rank] += up_to[first[more] + rank - 1]
+        rank += 1
+        more = more[choices[more] > rank]
     up_to[first[1:] - 1] = 2.0  # the last piece takes what rounding leaves
-    return Lattice(first, length, piece, log_share, up_to)
+    return Lattice(first, length.astype(np.int16), piece, log_share, up_to)
+
+
+class _Words:
+    """The lattice of the present pass's words, behind those of the words that are kept."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # of the kept words
+        self.chars = self.edges = 0  # kept
+        self.lattice = _lattice(np.zeros(0, np.int64), np.zeros(0, np.int64), vocabulary)
+
+    def find(self, hashes: np.ndarray, codes: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where each word lies in the lattice; the distinct words are those at ``begin`` in ``codes``."""
+        near = np.searchsorted(self.hashes, hashes)
+        kept = np.append(self.hashes, np.uint64(0))[near] == hashes
+        kept &= near < len(self.hashes)
+        places = np.append(self.places, 0)[near]
+        new = np.flatnonzero(~kept)
+        ends = np.cumsum(sizes[new])
+        places[new] = self.chars + ends - sizes[new]
+        source = np.arange(sizes[new].sum()) + np.repeat(begin[new] - (ends - sizes[new]), sizes[new])
+        part = _lattice(codes[source], sizes[new], self.vocabulary)
+        part = part._replace(first=part.first + self.edges)
+        self.lattice = Lattice(*(self._behind(old, more, self.chars if name == "first" else self.edges)
+                                 for name, old, more in zip(Lattice._fields, self.lattice, part)))
+        if self.chars + len(source) <= KEPT_CHARS:
+            self.chars, self.edges = self.chars + len(source), self.edges + len(part.piece)
+            merged = np.concatenate([self.hashes, hashes[new]])
+            order = np.argsort(merged, kind="stable")
+            self.hashes, self.places = merged[order], np.concatenate([self.places, places[new]])[order]
+        return places
+
+    @staticmethod
+    def _behind(old: np.ndarray, more: np.ndarray, kept: int) -> np.ndarray:
+        """``old`` with ``more`` after its first ``kept`` values, in place if there is room."""
+        if len(old) < kept + len(more):
+            old = np.concatenate([old[:kept], np.empty(len(more) + kept // 2, old.dtype)])
+        old[kept:kept + len(more)] = more
+        return old
 
 
 def _uniform(seed: np.ndarray) -> np.ndarray:
@@ -166,7 +220,7 @@ def _walk(lattice: Lattice, place: np.ndarray, end: np.ndarray, seed: np.ndarray
     live = place < end
     owner, place, end, seed = owner[live], place[live], end[live], seed[live]
     while len(owner):
-        draw = _uniform(seed + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+        draw = _uniform(seed + (end - place).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
         edge = lattice.first[place]
         behind = np.flatnonzero(draw > lattice.up_to[edge])
         while len(behind):
@@ -193,34 +247,35 @@ class _Text:
         self.counts: list[np.ndarray] = []  # pieces per word
         self.value: list[np.ndarray] = []  # perturbed value of the best that first differs here
         self.barred: list[dict[int, list[int]]] = []  # further pieces already used at a place
-        self.top: list[float] = []
+        self.log_p: list[float] = []
 
     def add(self, lattice: Lattice, edges: np.ndarray, counts: np.ndarray, top: float, start: int, barred: list[int]) -> None:
         """A new segmentation with value ``top``; the rest of its set differs at ``start`` or later."""
         share = lattice.log_share[edges]
-        rest = -np.expm1(share)
+        up_to = np.cumsum(share)
+        rest = -np.expm1(share[start:])
         if barred:
-            rest[start] -= np.exp(lattice.log_share[barred]).sum()
-        mass = np.cumsum(share) - share + np.log(np.maximum(rest, _NOTHING ** 2))
+            rest[0] -= np.exp(lattice.log_share[barred]).sum()
+        mass = up_to[start:] - share[start:] + np.log(np.maximum(rest, _NOTHING ** 2))
         n = len(self.edges)
-        noise = _uniform(np.arange(len(edges), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        noise = _uniform(np.arange(start, len(edges), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                          + np.uint64((self.seed + 7919 * (n + 1)) & 0xFFFFFFFFFFFFFFFF))
-        value = mass - np.log(np.exp(np.minimum(mass - top, 700)) - np.log(noise))
-        value[:start] = -np.inf
-        value[rest <= _NOTHING] = -np.inf  # no other piece fits
+        value = np.full(len(edges), -np.inf)
+        value[start:] = mass - np.log(np.exp(np.minimum(mass - top, 700)) - np.log(noise))
+        value[start:][rest <= _NOTHING] = -np.inf  # no other piece fits
         self.edges.append(edges)
         self.counts.append(counts)
         self.value.append(value)
         self.barred.append({start: barred} if barred else {})
-        self.top.append(top)
+        self.log_p.append(float(up_to[-1]))
 
     def best(self) -> tuple[float, int, int]:
         """The highest open value, the segmentation it branches from, and the piece where."""
-        return max(((float(v.max()), s, int(v.argmax())) for s, v in enumerate(self.value) if len(v)),
-                   default=(-np.inf, 0, 0))
+        places = [int(v.argmax()) for v in self.value]
+        return max(((float(v[t]), s, t) for s, (v, t) in enumerate(zip(self.value, places))), default=(-np.inf, 0, 0))
 
 
-def _search(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, samples: int) -> list[list[dict]]:
+def _search(texts: list[str], seeds: np.ndarray, words: _Words, samples: int) -> list[list[dict]]:
     """The segmentations of each text, best perturbed value first."""
     codes = _codes("".join(" " + t for t in texts))
     codes = np.where(codes == _MARK, _LITERAL_MARK, np.where(codes == 32, _MARK, codes))
@@ -230,28 +285,26 @@ def _search(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, samples
     opens[text_at[:-1]] = True
     begin = np.flatnonzero(opens)
     end = np.append(begin[1:], len(codes))
-    _, sample_of, word = np.unique(_between(_running(codes), begin, end), return_index=True, return_inverse=True)
-    sizes = (end - begin)[sample_of]
-    word_at = np.cumsum(sizes) - sizes
-    source = np.arange(sizes.sum()) + np.repeat(begin[sample_of] - word_at, sizes)
-    lattice = _lattice(codes[source], sizes, vocabulary)
+    hashes, sample_of, word = np.unique(_between(_running(codes), begin, end), return_index=True, return_inverse=True)
+    place = words.find(hashes, codes, begin[sample_of], (end - begin)[sample_of])[word]
+    stop, lattice = place + end - begin, words.lattice
     words_of = np.searchsorted(begin, text_at)
-    place, stop = word_at[word], (word_at + sizes)[word]
     number = np.arange(len(begin)) - np.repeat(words_of[:-1], np.diff(words_of))
     seed = mix(np.repeat(seeds, np.diff(words_of)) + number.astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
     edges, counts = _walk(lattice, place, stop, seed)
     piece_at = np.concatenate([[0], np.cumsum(counts)])
     search = []
+    tops = -np.log(-np.log(_uniform(seeds ^ np.uint64(0x5851F42D4C957F2D))))
     for i, text in enumerate(texts):
         a, b = words_of[i], words_of[i + 1]
         one = _Text(int(seeds[i]), np.arange(a, b))
-        top = -np.log(-np.log(_uniform(seeds[i:i + 1] ^ np.uint64(0x5851F42D4C957F2D))[0]))
         if text:
-            one.add(lattice, edges[piece_at[a]:piece_at[b]], counts[a:b], float(top), 0, [])
+            one.add(lattice, edges[piece_at[a]:piece_at[b]], counts[a:b], float(tops[i]), 0, [])
         search.append(one)
     for k in range(1, samples):
         todo, start, until, salt, branch = [], [], [], [], []
-        for one in search:
+        draws = _uniform(seeds ^ np.uint64(k * 0x2545F4914F6CDD1D & 0xFFFFFFFFFFFFFFFF))
+        for one, draw in zip(search, draws):
             top, s, t = one.best()
             if top == -np.inf:
                 continue
@@ -260,14 +313,13 @@ def _search(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, samples
             w = int(np.searchsorted(ahead, t, side="right"))
             old = one.edges[s]
             at = int(place[one.words[w]] + lattice.length[old[ahead[w] - one.counts[s][w]:t]].sum())
-            choices = np.setdiff1d(np.arange(lattice.first[at], lattice.first[at + 1]), used)
+            choices = [e for e in range(lattice.first[at], lattice.first[at + 1]) if e not in used]
             weight = np.cumsum(np.exp(lattice.log_share[choices]))
-            draw = _uniform(np.array([one.seed ^ (k * 0x2545F4914F6CDD1D & 0xFFFFFFFFFFFFFFFF)], np.uint64))[0]
-            new = int(choices[min(np.searchsorted(weight, draw * weight[-1]), len(choices) - 1)])
+            new = choices[min(int(np.searchsorted(weight, draw * weight[-1])), len(choices) - 1)]
             one.value[s][t] = -np.inf
             rest = one.words[w:]
             begins = place[rest].copy()
-            begins[0] = at + lattice.length[new]
+            begins[0] = at + int(lattice.length[new])
             todo.append(one)
             start.append(begins)
             until.append(stop[rest])
@@ -285,7 +337,7 @@ def _search(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, samples
             number[w] += kept
             one.add(lattice, joined, number, top, t, used)
             a = b
-    return [_samples(one, lattice, vocabulary)
+    return [_samples(one, lattice, words.vocabulary)
             or [{"pieces": np.zeros(0, np.int32), "log_probability": 0.0, "log_inclusion": 0.0}] for one in search]
 
 
@@ -306,8 +358,7 @@ def _spelled(pieces: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 
 def _samples(one: _Text, lattice: Lattice, vocabulary: Vocabulary) -> list[dict]:
     found, bar = [], one.best()[0]  # the best value left out is the bar that a sample had to pass
-    for edges in one.edges:
-        log_p = float(lattice.log_share[edges].sum())
+    for edges, log_p in zip(one.edges, one.log_p):
         over = log_p - bar
         inclusion = 0.0 if over > 30 else over if over < -30 else float(np.log(-np.expm1(-np.exp(over))))
         found.append({"pieces": _spelled(lattice.piece[edges], vocabulary).astype(np.int32),
@@ -338,7 +389,7 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, samples:
     ship_package(documents.sparkSession)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = pa.array(vocabulary.spelling, pa.binary())
+        spelling, words = pa.array(vocabulary.spelling, pa.binary()), _Words(vocabulary)
         for part in parts:
             texts = part.column(1).fill_null("")
             whole, texts = texts, texts.to_pylist()
@@ -349,7 +400,7 @@ def sample_segmentations(documents: DataFrame, vocabulary: Vocabulary, samples:
                 while stop < len(texts) and size + len(texts[stop]) <= PASS_CHARS:
                     size += len(texts[stop])
                     stop += 1
-                found = _search(texts[start:stop], seeds[start:stop], vocabulary, samples)
+                found = _search(texts[start:stop], seeds[start:stop], words, samples)
                 owner = np.repeat(np.arange(start, stop), [len(x) for x in found])
                 flat = [x for one in found for x in one]
                 ends = np.concatenate([[0], np.cumsum([len(x["pieces"]) for x in flat])]).astype(np.int32)

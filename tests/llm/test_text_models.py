@@ -109,9 +109,25 @@ def test_segmentations_decode_to_the_text_and_differ(spark, model_file):
     assert {tuple(r.pieces) for r in alone} == {tuple(r.pieces) for r in rows if r.doc_id == 5}
 
 
+def test_samples_of_a_text_do_not_depend_on_other_texts(model_file, monkeypatch):
+    rng = random.Random(9)
+    texts = [prose(rng, ENGLISH + GERMAN + GREEK, rng.randrange(60)) for _ in range(40)]
+    seeds, vocabulary = mix(np.arange(len(texts), dtype=np.uint64)), subword_samples.load_vocabulary(model_file)
+
+    def pieces(found):
+        return [[s["pieces"].tolist() for s in one] for one in found]
+
+    together = pieces(subword_samples._search(texts, seeds, subword_samples._Words(vocabulary), 4))
+    for kept in (0, 200, 1 << 20):  # characters of words kept from pass to pass
+        monkeypatch.setattr(subword_samples, "KEPT_CHARS", kept)
+        words = subword_samples._Words(vocabulary)
+        assert [pieces(subword_samples._search([t], seeds[i:i + 1], words, 4))[0] for i, t in enumerate(texts)] == together
+
+
 def test_samples_follow_the_exact_probabilities(model_file):
     n = 20_000
-    found = subword_samples._search(["theing"] * n, mix(np.arange(n, dtype=np.uint64)), subword_samples.load_vocabulary(model_file), 3)
+    found = subword_samples._search(["theing"] * n, mix(np.arange(n, dtype=np.uint64)),
+                                    subword_samples._Words(subword_samples.load_vocabulary(model_file)), 3)
     chance = {tuple(s["pieces"].tolist()): math.exp(s["log_probability"]) for one in found for s in one}
     first = Counter(tuple(one[0]["pieces"].tolist()) for one in found)
     in_two = Counter(tuple(s["pieces"].tolist()) for one in found for s in one[:2])
