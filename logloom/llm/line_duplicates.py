@@ -145,13 +145,16 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> Dat
     white space is left goes; one that had no text to begin with stays as it is.
     """
     repeated = line_classes(documents, min_chars).filter(~F.col("kept")) \
-        .groupBy("doc_id").agg(F.collect_set("line_no").alias("_repeated"))
-    joined = documents.join(repeated, "doc_id", "left").withColumn("_lines", _lines(F.col("text")))
-    numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_repeated"))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")) \
-        .otherwise(F.array_join(F.transform(numbers, lambda i: F.get("_lines", i)), "\n"))
+        .groupBy("doc_id").agg(F.collect_set("line_no").alias("repeated"))
+    # a whole row is one column here, so that no column of the documents can clash with these
+    joined = documents.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left") \
+        .withColumn("lines", _lines(F.col("row.text")))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("repeated"))
+    text = F.when(F.col("repeated").isNull(), F.col("row.text")) \
+        .otherwise(F.array_join(F.transform(numbers, lambda i: F.get("lines", i)), "\n"))
     shortened = joined.withColumn("text", text) \
-        .filter(F.col("_repeated").isNull() | (F.length(F.btrim("text", F.lit(_AROUND + "\n"))) > 0))
+        .filter(F.col("repeated").isNull() | (F.length(F.btrim("text", F.lit(_AROUND + "\n"))) > 0))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
-        shortened = shortened.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return shortened.select(*documents.columns)
+        row = row.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return shortened.select(row.alias("row")).select("row.*")

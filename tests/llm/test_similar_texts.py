@@ -105,6 +105,14 @@ def test_repeated_lines_are_dropped_from_later_documents_only(spark):
         1: (f"{notice}\n{body}\nok", len(notice + body) + 4), 2: ("ok\nmore", 7), 4: ("", 0), 5: (None, None)}
 
 
+def test_documents_keep_columns_named_like_those_of_the_line_step(spark):
+    rows = [(1, "A line that comes twice in all", "a", 1, [5], 6), (2, "A line that comes twice in all\nother", "b", 2, [6], 7)]
+    names = "doc_id long, text string, lines string, row int, repeated array<int>, `line.no` int"
+    kept = lines.drop_repeated_lines(spark.createDataFrame(rows, names))
+    assert kept.columns == ["doc_id", "text", "lines", "row", "repeated", "line.no"]
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (2, "other", *rows[1][2:])]
+
+
 def test_vector_groups_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 40)
     rng = np.random.default_rng(0)
