@@ -31,7 +31,7 @@ SAMPLES = 2
 #: Characters that one numpy pass takes together; a longer text is a pass of its own.
 PASS_CHARS = 1 << 20
 #: Characters of distinct words whose lattices a task keeps, about 100 bytes each.
-KEPT_CHARS = 1 << 19
+KEPT_CHARS = 1 << 20
 
 _MARK = 0x2581  # stands for a space in pieces
 _LITERAL_MARK = 0x110000  # the same character in a text, which only bytes can spell
