@@ -28,11 +28,9 @@ def assign_offsets(routed: DataFrame, ends: DataFrame, target_col: str,
                    order_cols: Sequence[str | Column], blocks: dict[str, Column],
                    out: str = "new_offset") -> DataFrame:
     """Number routed rows per target partition in send order, continuing from each end."""
-    ranked = rank_in_order(routed, [target_col], order_cols, blocks, out="_rank")
-    e = ends.withColumnRenamed("partition", target_col)
-    return (ranked.join(e, target_col, "left")
-            .withColumn(out, F.coalesce(F.col("_end"), F.lit(0)) + F.col("_rank") - 1)
-            .drop("_rank", "_end"))
+    ranked = rank_in_order(routed, [target_col], order_cols, blocks, out="_rank",
+                           ends=ends.withColumnRenamed("partition", target_col))
+    return ranked.withColumn(out, F.col("_rank") - 1).drop("_rank")
 
 
 def atomic_batches(routed: DataFrame, batch_col: str = "batch", error_col: str = "error") -> tuple[DataFrame, DataFrame]:

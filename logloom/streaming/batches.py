@@ -188,9 +188,8 @@ def append_with_offsets(batch: DataFrame | None, out: str, batch_id: int, order_
             # bucket is one block and no task holds a whole partition of the batch.
             blocks = {"_b": F.pmod(F.xxhash64(*order_cols), F.lit(HASH_BLOCKS))}
             order_cols = ["_b", *order_cols]
-        ranked = rank_in_order(batch, ["partition"], order_cols, blocks, out="_rank")
-        numbered = (ranked.join(ends, "partition", "left")
-                    .withColumn("offset", F.coalesce("_end", F.lit(0)) + F.col("_rank") - 1)
+        ranked = rank_in_order(batch, ["partition"], order_cols, blocks, out="_rank", ends=ends)
+        numbered = (ranked.withColumn("offset", F.col("_rank") - 1)
                     .select(*batch.columns, "offset")
                     .checkpoint(eager=True))
         write_batch(numbered, f"{out}/log", batch_id)

@@ -4,6 +4,7 @@ boundaries, checked against plain single-window answers."""
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, rows_of
 from logloom.operators import offsets, records as rec, words
 from logloom.operators.numbering import offset_block, rank_in_order, running_max, with_range_blocks
+from logloom.operators.produce import assign_offsets
 from logloom.plans import log_queries, offset_queries, text_queries
 from logloom.plans.common import records
 from logloom.sources.tables import read_table
@@ -77,3 +79,20 @@ def test_small_blocks_late_records_and_replay_runs(spark, odd):
 def test_small_blocks_key_order_audit(spark, odd):
     recs = records(spark, odd, columns=["key", "ts"])
     assert_same(rec.key_order_audit(recs, block=16), odd, log_queries.KEY_ORDER_AUDIT_SQL)
+
+
+def test_appends_to_few_partitions_are_numbered_in_many_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(4000).select(F.col("id").alias("seq"), (F.col("id") % 2).cast("int").alias("routed"))
+        ends = spark.createDataFrame([(0, 70), (1, 5)], "partition int, _end long")
+        numbered = assign_offsets(rows, ends, "routed", ["seq"], {"_b": offset_block(F.col("seq"), 50)})
+        found = numbered.select("seq", "new_offset", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.seq: r.new_offset for r in found} == {i: i // 2 + (5 if i % 2 else 70) for i in range(4000)}
+    assert max(Counter(r.task for r in found).values()) < 1500
