@@ -10,7 +10,7 @@ from logloom.__main__ import jobs, main
 def test_every_job_is_listed():
     names = set(jobs())
     assert {"word_count", "consumer_lag", "survey_result_job", "stream_dedup", "late_records"} <= names
-    assert len(names) == 75
+    assert len(names) == 76
 
 
 def test_runs_a_job_to_parquet(spark, sf0001):
