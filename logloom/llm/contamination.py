@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from logloom.llm.near_duplicates import shingle_set
-from logloom.llm.words import text_passes, word_hashes
+from logloom.llm.words import text_batches, text_passes, word_hashes
 from logloom.session import ship_package
 
 #: Words in a query passage, and between the beginnings of two; longer items are indexed in
@@ -213,7 +213,7 @@ def _search(documents: DataFrame, index: Index) -> DataFrame:
         bits = max(16, int(len(index.terms) * 16).bit_length())
         known = np.zeros(1 << bits, bool)
         known[(index.terms >> np.uint64(64 - bits)).astype(np.int64)] = True
-        for part in parts:
+        for part in text_batches(parts):
             whole, found = part.column(1).fill_null(""), []
             texts = _spaced_column(whole)
             for start, stop in text_passes(texts):

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from logloom.llm.components import connected_components
 from logloom.llm.tables import small_side, stored
-from logloom.llm.words import mix, text_passes, word_hashes
+from logloom.llm.words import mix, text_batches, word_hashes
 from logloom.session import ship_package
 
 #: Words in a shingle.
@@ -73,20 +73,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _each_set(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     texts = batch.column(1).fill_null("")
-    for start, stop in text_passes(texts):
-        words, begins = word_hashes(texts, start, stop)
-        for i in range(stop - start):
-            yield shingle_set(words[begins[i]:begins[i + 1]])
+    words, begins = word_hashes(texts, 0, len(texts))
+    for i in range(len(texts)):
+        yield shingle_set(words[begins[i]:begins[i + 1]])
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows], dtype=np.int64)]).astype(np.int32)
-    flat = np.concatenate([*rows, np.zeros(0, np.uint64)]).astype(np.uint64).view(np.int64)
+    flat = np.concatenate([*rows, np.zeros(0, np.uint64)]).astype(np.uint64, copy=False).view(np.int64)
     return pa.ListArray.from_arrays(offsets, flat)
 
 
 def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_batches(batches):
         sizes, prints, keys, sketches = [], [], [], []
         for shingles in _each_set(batch):
             sizes.append(len(shingles))
@@ -105,7 +104,7 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_batches(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), _lists(list(_each_set(batch)))], names=["doc_id", "shingles"])
 
 

@@ -29,7 +29,7 @@ from logloom.session import ship_package
 #: Segmentations per text.
 SAMPLES = 2
 #: Characters that one numpy pass takes together; a longer text is a pass of its own.
-PASS_CHARS = 1 << 20
+PASS_CHARS = 1 << 19
 #: Characters of distinct words whose lattices a task keeps, about 100 bytes each.
 KEPT_CHARS = 1 << 20
 

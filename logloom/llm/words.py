@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that one numpy pass takes together; a longer text is a pass of its own.
-PASS_BYTES = 1 << 21
+#: Bytes of text that one numpy pass takes together; a longer text is a pass of its own. A pass needs
+#: many times as much memory, which a Python worker may keep while it runs later tasks.
+PASS_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -58,6 +59,16 @@ def text_passes(texts: pa.Array, limit: int = PASS_BYTES) -> Iterator[tuple[int,
         start = stop
 
 
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into passes by the texts in their second column.
+
+    What is made of a pass can then leave the worker before the next one begins.
+    """
+    for batch in batches:
+        for start, stop in text_passes(batch.column(1)):
+            yield batch.slice(start, stop - start)
+
+
 def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of a string array without nulls."""
     kind = np.int64 if pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type) else np.int32

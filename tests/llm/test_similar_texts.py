@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from logloom.llm import embedding_duplicates as vectors
 from logloom.llm import line_duplicates as lines
@@ -151,3 +153,18 @@ def test_members_of_a_large_family_meet_without_a_typical_member(spark):
     found = docs.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in found.collect()} == groups(sets, linked)
     assert 1 < len(set(groups(sets, linked).values())) < len(texts)
+
+
+def test_memory_for_shingles_does_not_grow_with_the_rows_of_a_batch():
+    def peak(rows: int) -> int:
+        texts = [" ".join(f"w{i * 400 + k}" for k in range(400)) for i in range(rows)]  # made up for this test
+        batch = pa.RecordBatch.from_arrays([pa.array(range(rows)), pa.array(texts)], names=["doc_id", "text"])
+        tracemalloc.start()
+        try:
+            assert sum(len(found) for found in docs._set_batches(iter([batch]))) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(10)  # builds the tables that all later passes share
+    assert peak(6000) < 1.2 * peak(1000)
