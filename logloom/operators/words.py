running_counts: occurrences are shuffled once, without a join

Symptom: running_counts shuffled about nine times its input, most of it the same word occurrences twice.
Evidence: after numbering, the null-safe join with the blocks' starts dealt all occurrences out again by other keys: 259 MB after the first 284 MB, for 0.08 GB of log.
Fix: a block's start is now a row in front of its occurrences, and one running sum over both gives the counts; words' first blocks, which start at zero, need no such row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1154 -> 927 s, shuffle 7.77 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 445 -> 403 MB; at 6 GB of input CPU 6310 -> 5433 s, shuffle 48.92 -> 33.87 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1168 -> 1008 s, shuffle 7.76 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 445 -> 403 MB.

@@ -42,18 +42,21 @@ def running_counts(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 
     A frequent word would put all its occurrences in one window task, so occurrences
     are counted per (word, partition, offset block), prefix-summed over blocks, and
-    numbered only inside their block.
+    numbered only inside their block. A block's start is one more row in front of its
+    occurrences, so they are dealt out and sorted once and need no join.
     """
     occ = (explode_tokens(records, keep=["partition", "offset"])
            .withColumn("_blk", offset_block(F.col("offset"), block)))
-    per_block = occ.groupBy("word", "partition", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    starts = block_starts(per_block, ["word"], ["partition", "_blk"]).drop("_n")
-    local = Window.partitionBy("word", "partition", "_blk").orderBy("offset", "pos")
-    numbered = occ.withColumn("_local", F.row_number().over(local).cast("long"))
     keys = ["word", "partition", "_blk"]
-    s = starts.withColumnsRenamed({k: f"_s{k}" for k in keys})
-    joined = numbered.join(s, [numbered[k].eqNullSafe(s[f"_s{k}"]) for k in keys])
-    return joined.select("partition", "offset", "pos", "word", (F.col("_start") + F.col("_local")).alias("cnt"))
+    per_block = occ.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    starts = block_starts(per_block, ["word"], ["partition", "_blk"]).where("_start > 0")
+    rows = (occ.withColumn("_n", F.lit(1).cast("long"))
+            .unionByName(starts.select(*keys, F.col("_start").alias("_n")), allowMissingColumns=True))
+    # A start has no offset and no pos, so it sorts first.
+    so_far = (Window.partitionBy(*keys).orderBy("offset", "pos")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("cnt", F.sum("_n").over(so_far)).where("pos is not null")
+            .select("partition", "offset", "pos", "word", "cnt"))
 
 
 def approx_distinct_words(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:

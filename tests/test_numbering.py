@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same, rows_of
+from logloom.functions.text import explode_tokens
 from logloom.operators import offsets, records as rec, words
 from logloom.operators.numbering import offset_block, rank_in_order, running_max, with_range_blocks
 from logloom.operators.produce import assign_offsets
@@ -56,6 +57,14 @@ def test_small_blocks_running_counts(spark, odd):
     assert_same(words.running_counts(recs, block=64), odd, text_queries.RUNNING_WORD_COUNTS_SQL)
 
 
+def test_running_counts_without_partition_or_offset(spark):
+    rows = [(None, 1, "a b"), (None, None, "a"), (0, None, "b a a"), (0, 3, "a"), (0, 90, "a b"), (1, 5, None), (1, 6, ""), (1, 7, "a")]
+    recs = spark.createDataFrame(rows, "partition int, offset long, value string")
+    in_order = Window.partitionBy("word").orderBy("partition", "offset", "pos")
+    want = explode_tokens(recs, keep=["partition", "offset"]).withColumn("cnt", F.row_number().over(in_order))
+    assert rows_of(words.running_counts(recs, block=4)) == rows_of(want.select("partition", "offset", "pos", "word", "cnt"))
+
+
 def test_small_blocks_chunks_and_gaps(spark, odd):
     offs = rec.distinct_offsets(read_table(spark, odd, "log_records"))
     assert_same(rec.chunk_records(offs, 5, block=32).select("topic", "partition", "offset", "chunk"),

@@ -42,6 +42,18 @@ def test_word_count_reads_only_needed_columns_and_runs_no_python(spark, sf001, c
         assert python_node not in plan
 
 
+def test_running_counts_move_occurrences_once(spark, sf001, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(text_queries.running_counts(spark, sf001), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moves = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(") and "word" in line]
+    # counts by block, the same by word, and the occurrences
+    assert len(moves) == 3 and "Join" not in plan
+
+
 def test_resume_drops_read_records_before_the_dedup_shuffle(spark, sf001, capsys):
     plan = _plan(offset_queries.log_resume(spark, sf001), capsys)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
