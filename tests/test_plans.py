@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 
 from logloom import schemas
+from logloom.operators import offsets
 from logloom.plans import log_queries, offset_queries, text_queries
 from logloom.sinks.log import write_log
 from logloom.sources import log as logsrc
@@ -59,3 +60,16 @@ def test_resume_drops_read_records_before_the_dedup_shuffle(spark, sf001, capsys
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     # plans print the last step first
     assert plan.index("HashAggregate") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
+
+
+def test_archiving_shuffles_the_log_once(spark, sf001, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        split = offsets.read_by_all(read_table(spark, sf001, "log_records"), read_table(spark, sf001, "offset_commits"))
+        assert "SortMergeJoin" not in _plan(split, capsys)  # one position per topic partition, whatever the log's size
+        plan = _plan(logsrc.dedupe_records(split, order=["archived", "topic", "partition", "offset"]), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    above_the_join = plan[:plan.index("BroadcastHashJoin")]
+    assert above_the_join.count("Exchange") == 1 and above_the_join.count("Sort") == 1 and "HashAggregate" not in above_the_join

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows_of
 from logloom import schemas
 from logloom.operators import changelog
 from logloom.plans import offset_queries, text_queries
+from logloom.sources.log import dedupe_records
 from logloom.sources.tables import read_path, read_table
 
 
@@ -38,3 +40,17 @@ def test_archive_and_remaining_log_hold_every_record_once(spark, odd):
     log = read_table(spark, odd, "log_records").distinct()
     assert rows_of(parts.select(*log.columns)) == rows_of(log)
     assert parts.where(F.col("archived") & (F.col("offset") >= F.col("archive_before"))).count() == 0
+
+
+def test_sorted_records_without_copies(spark):
+    rows = [("t", 0, 5, "a", "x"), ("t", 0, 5, "a", "x"), ("t", 0, 5, "a", None), ("t", 0, 5, "a", None), ("t", 0, None, None, "x"),
+            ("t", 0, None, None, "x"), ("t", None, 1, "a", "x"), (None, 0, 1, "a", ""), (None, 0, 1, "a", ""), ("s", 1, 2, "b", "y")]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string")
+    order = ["topic", "partition", "offset"]
+    found = dedupe_records(log, order=order)
+    assert rows_of(found) == rows_of(log.dropDuplicates()) == sorted(set(rows), key=repr)
+    within = Window.partitionBy("task").orderBy("row")
+    placed = found.withColumn("task", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id())
+    assert rows_of(placed.withColumn("row", F.row_number().over(within))) == rows_of(
+        placed.withColumn("row", F.row_number().over(Window.partitionBy("task").orderBy(*order, "row"))))
+    assert dedupe_records(log.limit(0), order=order).count() == 0
