@@ -21,9 +21,6 @@ from logloom.session import ship_package
 
 #: Offsets in one bitmap.
 BLOCK = 1 << 15
-#: Records handed on at a time. Spark sends results in batches that end with the piece that makes
-#: them large enough, and fills up the states in a batch to its number of records, value by value.
-PIECE = 1000
 
 
 def unseen(offsets: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -37,9 +34,9 @@ def unseen(offsets: np.ndarray, seen: np.ndarray) -> np.ndarray:
 def _first_copies(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(BLOCK, np.uint8)
     for records in batches:
-        new = records.iloc[unseen(records["offset"].to_numpy(), seen)].drop(columns="_block")
-        for start in range(0, len(new), PIECE):
-            yield new.iloc[start:start + PIECE]
+        rows = unseen(records["offset"].to_numpy(), seen)
+        if len(rows):
+            yield records.iloc[rows].drop(columns="_block")
     state.update((np.packbits(seen).tobytes(),))
 
 
